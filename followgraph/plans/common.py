@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from followgraph.operators.events import decode_edge_events, decode_user_events
 from followgraph.operators.graph import live_graph
 from followgraph.operators.validity import onboarding_times, valid_edge_events
-from followgraph.session import apply_job_conf
+from followgraph.session import apply_job_conf, work_dir
 from followgraph.sources.tables import Tables
 
 
@@ -39,3 +39,16 @@ def valid_events(t: Tables) -> DataFrame:
 
 def live_edges(t: Tables) -> DataFrame:
     return live_graph(t.graph_edges, valid_events(t))
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Write a frame that a job reads several times to the shared checkpoint folder and
+    read it from there: its lineage is computed once and cut, so a lost executor
+    recomputes from the written files instead of from the whole event history."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def live_edges_materialized(t: Tables) -> DataFrame:
+    """The live graph, computed once for jobs that traverse it several times."""
+    return materialized(live_edges(t))
