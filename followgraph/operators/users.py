@@ -92,16 +92,28 @@ def signup_events(requests: DataFrame, active: DataFrame, accounts: DataFrame, c
     return records.withColumn("value", F.to_json(F.struct(*[F.col(c) for c in USER_EVENT_COLUMNS])))
 
 
+def user_event_rank():
+    """Order of a user's events for picking its first one: least ``ts`` (events without a
+    time last), then least partition and offset."""
+    return F.struct(F.col("ts").isNull().alias("_no_ts"), F.col("ts").alias("_ts"),
+                    F.col("partition").alias("_p"), F.col("offset").alias("_o"))
+
+
+def first_user_events(user_events: DataFrame) -> DataFrame:
+    """Each user's first event (see ``user_event_rank``): the eight user-event columns plus
+    ``partition`` and ``offset``.  One aggregate per user, combined map-side."""
+    row = F.struct(*[F.col(c) for c in USER_EVENT_COLUMNS], "partition", "offset")
+    first = F.min(F.struct(user_event_rank().alias("_rank"), row.alias("_row"))).alias("_m")
+    return user_events.groupBy("userId").agg(first).select("_m._row.*")
+
+
 def new_user_nodes(nodes: DataFrame, user_events: DataFrame, labels: tuple[str, ...] = (ACTIVE_LABEL,)) -> DataFrame:
     """Nodes to add for users with a decoded user event but no node row.
 
-    Each new node comes from the user's first event: least ``ts`` (events without a
-    time last), then least partition and offset.  Its fields are as sent and it carries
-    ``labels``.  Merging a later batch's events with this result again gives the same
-    nodes, so the function serves both backfills and micro-batches.
+    Each new node comes from the user's first event (``first_user_events``); its fields
+    are as sent and it carries ``labels``.  Merging a later batch's events with this
+    result again gives the same nodes, so the function serves both backfills and
+    micro-batches.
     """
     fresh = user_events.join(nodes.select("userId").distinct(), "userId", "left_anti")
-    rank = F.struct(F.col("ts").isNull().alias("_no_ts"), F.col("ts").alias("_ts"), F.col("partition").alias("_p"),
-                    F.col("offset").alias("_o"), F.struct(*[F.col(c) for c in USER_EVENT_COLUMNS]).alias("_row"))
-    first = fresh.groupBy("userId").agg(F.min(rank).alias("_m")).select("_m._row.*")
-    return with_labels(first, labels).select(*NODE_COLUMNS)
+    return with_labels(first_user_events(fresh), labels).select(*NODE_COLUMNS)

@@ -3,17 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from followgraph.functions.timefmt import timestamp_utc_day
 from followgraph.operators import messages as M
-from followgraph.operators.events import POSITION, decode_edge_events, decode_user_messages, distinct_messages
 from followgraph.plans.common import tables
-from followgraph.schemas import FOLLOW_TOPIC, SIGNUP_TOPIC, UNFOLLOW_TOPIC
 from followgraph.session import run_dir
 
-ARCHIVE_COLUMNS = ["kind", "topic", "partition", "offset", "arrival", "day", "raw", "user1", "user2", "ts"]
-
 
 def duplicate_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages stored more than once at different log positions of one topic."""
@@ -30,25 +24,9 @@ def event_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.event_lateness(tables(spark, tables_dir).topic_log)
 
 
-def archive_rows(log: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Every non-blank message of the three topics with its parsed fields, in the
-    archive's shape.  Signups carry their ``userId`` as ``user1`` and no ``user2``."""
-    msgs = distinct_messages(log) if dedupe else log
-    kind = (F.when(F.col("topic") == F.lit(SIGNUP_TOPIC), F.lit("signup"))
-              .when(F.col("topic") == F.lit(FOLLOW_TOPIC), F.lit("follow"))
-              .when(F.col("topic") == F.lit(UNFOLLOW_TOPIC), F.lit("unfollow")))
-    edges = decode_edge_events(msgs, dedupe=False).select(
-        *POSITION, "arrival", F.col("data").alias("raw"), "user1", "user2", "ts")
-    users = decode_user_messages(msgs, dedupe=False).select(
-        *POSITION, "arrival", "raw", F.col("userId").alias("user1"), F.lit(None).cast("long").alias("user2"), "ts")
-    rows = edges.unionByName(users)
-    return rows.select(kind.alias("kind"), *POSITION, "arrival", timestamp_utc_day("arrival").alias("day"),
-                       "raw", "user1", "user2", "ts")
-
-
 def event_archive_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every usable message of the three topics once, with its parsed fields."""
-    return archive_rows(tables(spark, tables_dir).topic_log)
+    return M.archive_rows(tables(spark, tables_dir).topic_log)
 
 
 def run_event_archive_backfill(spark: SparkSession, tables_dir: str, archive: str | None = None) -> DataFrame:
@@ -62,7 +40,7 @@ def run_event_archive_backfill(spark: SparkSession, tables_dir: str, archive: st
     rows = event_archive_backfill(spark, tables_dir)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "kind").parquet(target))
-    return spark.read.parquet(target).select(*ARCHIVE_COLUMNS)
+    return spark.read.parquet(target).select(*M.ARCHIVE_COLUMNS)
 
 
 def topic_throughput_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

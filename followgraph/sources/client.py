@@ -9,13 +9,20 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 import uuid
 from collections.abc import Callable, Iterable
 from typing import Protocol
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 
+# The delivery code runs in executor Python workers, which may not have this package
+# installed; ship this module's functions and classes with the task instead.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 class StoreClient(Protocol):
     def send(self, rows: list[dict]) -> None: ...
 
