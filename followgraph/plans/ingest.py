@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from followgraph.operators import events as E
 from followgraph.operators import validity as V
 from followgraph.plans.common import edge_events, onboarding, tables, valid_events
+from followgraph.sources.topics import publish_topic
 
 
 def topic_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,3 +48,16 @@ def event_time_format(spark: SparkSession, tables_dir: str, now_ms: int = 1_772_
     """Edge events with missing times stamped with a fixed run time, and the time as text."""
     ev = edge_events(tables(spark, tables_dir))
     return E.with_event_time(ev, now_ms, pattern).select("topic", "partition", "offset", "ts_filled", "ts_text")
+
+
+def export_edge_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted edge events rendered as ``user1|user2|ts`` messages routed to their topic."""
+    return E.export_edge_events(valid_events(tables(spark, tables_dir)))
+
+
+def run_export_edge_events(spark: SparkSession, tables_dir: str, dst: str, fmt: str = "parquet") -> DataFrame:
+    """Entry point: publish the rendered edge messages, keyless, each to its target topic
+    (``dst`` is a broker address for ``fmt="kafka"``, else an envelope folder)."""
+    msgs = export_edge_events(spark, tables_dir)
+    publish_topic(msgs.select(F.col("message").alias("value"), F.col("target_topic").alias("topic")), dst, fmt=fmt)
+    return msgs
