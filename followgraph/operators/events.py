@@ -18,10 +18,16 @@ from followgraph.sources.topics import payload_text
 POSITION = ["topic", "partition", "offset"]
 
 
-def distinct_messages(log: DataFrame) -> DataFrame:
-    """One row per log position.  Rows stored twice at one position are identical
-    copies, so keeping any one of them is exact."""
-    return log.dropDuplicates(POSITION)
+def distinct_messages(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per log position, with the position and ``columns`` (default: all).
+
+    Rows stored twice at one position are identical copies, so a plain ``distinct``
+    over the projected columns is exact.  It groups in a hash aggregate (with a
+    map-side partial step), whereas keeping the first payload per position would need
+    a sort-based aggregate for the binary value.
+    """
+    cols = list(POSITION) + [c for c in (columns if columns is not None else log.columns) if c not in POSITION]
+    return log.select(*cols).distinct()
 
 
 def is_blank(text: Column | str) -> Column:
@@ -41,8 +47,8 @@ def topic_payloads(log: DataFrame) -> DataFrame:
     Columns: ``topic, partition, offset, arrival, payload``.  Nothing is parsed or
     filtered; a null value gives a null payload.
     """
-    return distinct_messages(log).select(*POSITION, F.col("timestamp").alias("arrival"),
-                                         payload_text("value").alias("payload"))
+    return distinct_messages(log, ["timestamp", "value"]).select(
+        *POSITION, F.col("timestamp").alias("arrival"), payload_text("value").alias("payload"))
 
 
 def op_of_topic(topic: Column | str = "topic") -> Column:
@@ -73,7 +79,7 @@ def decode_edge_events(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """
     edges = log.where(F.col("topic").isin(*EDGE_TOPICS))
     if dedupe:
-        edges = distinct_messages(edges)
+        edges = distinct_messages(edges, ["timestamp", "value"])
     edges = edges.select(*POSITION, F.col("timestamp").alias("arrival"), payload_text("value").alias("data"))
     edges = edges.where(~is_blank("data"))
     return edges.select(*POSITION, "arrival", "data", op_of_topic().alias("op"), *decode_edge_payload("data"))
@@ -87,7 +93,7 @@ def decode_user_messages(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """
     users = log.where(F.col("topic") == F.lit(SIGNUP_TOPIC))
     if dedupe:
-        users = distinct_messages(users)
+        users = distinct_messages(users, ["timestamp", "value"])
     users = users.select(*POSITION, F.col("timestamp").alias("arrival"), payload_text("value").alias("raw"))
     users = users.where(~is_blank("raw"))
     return users.select(*POSITION, "arrival", "raw", *json_user_fields("raw"))

@@ -56,25 +56,36 @@ def connection_changes(events: DataFrame, start: DataFrame | None = None,
     return ev.where(F.col("op") != F.col("_prev_op")).select(*cols)
 
 
+_MIN_LONG = -(2 ** 63)
+
+
 def live_graph(start_edges: DataFrame | None, events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """The graph left after replaying edge events over stored edges.
 
-    ``start_edges`` are collapsed to one edge per pair (see ``start_graph``).  A pair is
-    connected at the end when its last real change is a connecting follow (its
-    ``since_ts`` is that follow's time) or when it started connected and never changed.
-    Delivering the same events twice or in another order gives the same graph.
-    Columns: ``user1, user2, since_ts``.
+    ``start_edges`` are collapsed to one edge per pair (see ``start_graph``).  After a
+    replay a pair's state is that of its last event: any unfollow leaves it
+    unconnected, any follow leaves it connected.  A pair ending connected became so at
+    the first follow after its last unfollow; a stored pair that was never unfollowed
+    keeps its stored ``since_ts``.  So the graph needs no ordered replay: one partial
+    aggregate per pair finds the last event and the last unfollow, and a second finds
+    the first follow after it.  Delivering the same events twice or in another order
+    gives the same graph.  Columns: ``user1, user2, since_ts``.
     """
-    start = start_graph(start_edges) if start_edges is not None else None
-    changes = connection_changes(events.select(*POSITION, "op", *PAIR, "ts"), start, bucket_ms)
     ts, op_rank, part, off = event_order()
-    order = F.struct(ts.alias("ts"), op_rank.alias("r"), part.alias("p"), off.alias("o"))
-    last = changes.groupBy(*PAIR).agg(F.max_by(F.struct("op", "ts"), order).alias("_last"))
-    added = last.where(F.col("_last.op") == F.lit("follow")).select(*PAIR, F.col("_last.ts").alias("since_ts"))
-    if start is None:
-        return added
-    untouched = start.join(last.select(*PAIR), PAIR, "left_anti")
-    return untouched.unionByName(added)
+    key = F.struct(ts.alias("ts"), op_rank.alias("r"), part.cast("long").alias("p"), off.alias("o"))
+    rows = events.select(*PAIR, key.alias("_key"), F.col("op"), F.col("ts").alias("_since"))
+    if start_edges is not None:
+        start_key = F.struct(F.lit(_MIN_LONG).alias("ts"), F.lit(0).alias("r"),
+                             F.lit(_MIN_LONG).alias("p"), F.lit(_MIN_LONG).alias("o"))
+        rows = rows.unionByName(start_graph(start_edges).select(
+            *PAIR, start_key.alias("_key"), F.lit("follow").alias("op"), F.col("since_ts").alias("_since")))
+    is_unfollow = F.col("op") == F.lit("unfollow")
+    last = rows.groupBy(*PAIR).agg(F.max_by("op", "_key").alias("_last_op"),
+                                   F.max(F.when(is_unfollow, F.col("_key"))).alias("_last_unfollow"))
+    ending_connected = last.where(F.col("_last_op") == F.lit("follow")).select(*PAIR, "_last_unfollow")
+    follows = rows.where(~is_unfollow).join(ending_connected, PAIR)
+    after = follows.where(F.col("_last_unfollow").isNull() | (F.col("_key") > F.col("_last_unfollow")))
+    return after.groupBy(*PAIR).agg(F.min_by("_since", "_key").alias("since_ts"))
 
 
 def admit_new_follows(follows: DataFrame, edges: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ numbers (a convergence measure, a total) travel to the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,53 +27,65 @@ def _vertices(edges: DataFrame) -> DataFrame:
                  .unionByName(edges.select(F.col("user2").alias("userId"))).distinct())
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 500) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_iter: int = 1000,
+             checkpoint_every: int = 5) -> DataFrame:
     """PageRank of every user in ``edges`` (``user1`` links to ``user2``).
 
-    ``score(v) = (1-d)/N + d * (sum over u->v of score(u)/outdeg(u) + dangling/N)``,
-    where ``dangling`` is the total score of users without out-links.  Power iteration
-    runs until the largest change of any score, relative to that score, is below
-    ``tol``.  Columns: ``userId, score``.
+    The score is the fixed point of ``score(v) = (1-d)/N + d * (sum over u->v of
+    score(u)/outdeg(u) + dangling/N)``, ``dangling`` being the total score of users
+    without out-links.  Because dangling mass is spread like the teleport term, the
+    score is proportional to the solution ``y`` of ``y = d * P^T y + 1/N`` (``P`` the
+    link matrix without dangling rows), so the iteration needs no global sum per round:
+    ``y`` is iterated with joins and aggregates only and normalised once at the end.
+    Each round is kept on the executors (memory, spilling to disk) and every
+    ``checkpoint_every`` rounds written to the checkpoint folder, which cuts the lineage;
+    the loop stops once the largest change of any value, relative to that value, is
+    below ``tol``, leaving an error of the order of ``tol``.  Columns: ``userId, score``.
     """
     spark = edges.sparkSession
     work_dir(spark)
     e = edges.select("user1", "user2").distinct()
     outdeg = e.groupBy("user1").agg(F.count(F.lit(1)).alias("_out"))
     links = e.join(outdeg, "user1").select(F.col("user1").alias("src"), F.col("user2").alias("dst"),
-                                            (F.lit(1.0) / F.col("_out")).alias("w")).checkpoint()
-    verts = (_vertices(e).join(outdeg.select(F.col("user1").alias("userId"), F.lit(False).alias("_has_out")),
-                               "userId", "left")
-                          .select("userId", F.col("_has_out").isNull().alias("dangling")))
+                                            (F.lit(damping) / F.col("_out")).alias("w")).checkpoint()
+    verts = _vertices(e).checkpoint()
     n = verts.count()
     if n == 0:
         return verts.select("userId", F.lit(0.0).alias("score"))
-    ranks = verts.select("userId", "dangling", F.lit(1.0 / n).alias("score")).checkpoint()
-    dangling_mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("score")))).first()[0] or 0.0
-    base = (1.0 - damping) / n
-    for _ in range(max_iter):
-        contrib = (links.join(ranks.select(F.col("userId").alias("src"), "score"), "src")
-                        .groupBy(F.col("dst").alias("userId")).agg(F.sum(F.col("score") * F.col("w")).alias("_in")))
-        new_score = F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling_mass / n))
-        nxt = (ranks.join(contrib, "userId", "left")
-                    .select("userId", "dangling", new_score.alias("score"), F.col("score").alias("_old"))
-                    .checkpoint())
-        stats = nxt.agg(F.sum(F.when(F.col("dangling"), F.col("score"))).alias("dm"),
-                        F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score")).alias("delta")).first()
-        ranks = nxt.select("userId", "dangling", "score")
-        dangling_mass = stats["dm"] or 0.0
-        if stats["delta"] is not None and stats["delta"] < tol:
+    base = F.lit(1.0 / n)
+    y = verts.select("userId", base.alias("y")).checkpoint()
+    cached = []
+    for i in range(max_iter):
+        contrib = (links.join(y.select(F.col("userId").alias("src"), "y"), "src")
+                        .groupBy(F.col("dst").alias("userId")).agg(F.sum(F.col("y") * F.col("w")).alias("_in")))
+        step = y.join(contrib, "userId", "left").select(
+            "userId", (base + F.coalesce("_in", F.lit(0.0))).alias("y"), F.col("y").alias("_prev"))
+        if (i + 1) % checkpoint_every == 0:
+            step = step.checkpoint()
+            for old in cached:
+                old.unpersist()
+            cached = []
+        else:
+            step = step.persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(step)
+        delta = step.agg(F.max(F.abs(F.col("y") - F.col("_prev")) / F.col("y"))).first()[0]
+        y = step.select("userId", "y")
+        if delta is not None and delta < tol:
             break
-    return ranks.select("userId", "score")
+    total = y.agg(F.sum("y")).first()[0]
+    return y.select("userId", (F.col("y") / F.lit(total)).alias("score"))
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, max_iter: int = 1000, rounds_per_check: int = 2) -> DataFrame:
     """Connected groups of users, edge direction ignored.
 
     Min-label propagation: every user starts with its own id as label and repeatedly
-    takes the least label among itself and its neighbours, until no label changes; a
-    shortcut step (a label takes its own label's label) shortens long chains.  The
-    result is exact whatever the number of rounds.  Columns: ``userId, community,
-    size`` (community = least id of the group).
+    takes the least label among itself and its neighbours; a shortcut step (a label
+    takes its own label's label) shortens long chains.  Labels only decrease, so once a
+    round changes nothing they are final: every ``rounds_per_check`` rounds the labels
+    are checkpointed and the last round is checked for changes.  The result is exact
+    whatever the number of rounds.  Columns: ``userId, community, size`` (community =
+    least id of the group).
     """
     spark = edges.sparkSession
     work_dir(spark)
@@ -80,18 +93,19 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     both = und.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         und.select(F.col("b").alias("src"), F.col("a").alias("dst"))).checkpoint()
     labels = _vertices(edges).select("userId", F.col("userId").alias("label")).checkpoint()
-    for _ in range(max_iter):
-        offered = both.join(labels.select(F.col("userId").alias("src"), "label"), "src").select(
-            F.col("dst").alias("userId"), "label")
-        best = labels.unionByName(offered).groupBy("userId").agg(F.min("label").alias("label"))
-        hop = best.select(F.col("userId").alias("label"), F.col("label").alias("_ll"))
-        best = best.join(hop, "label", "left").select(
-            "userId", F.least("label", F.coalesce("_ll", "label")).alias("label"))
-        nxt = (best.join(labels.select("userId", F.col("label").alias("_old")), "userId")
-                   .select("userId", "label", "_old").checkpoint())
-        changed = nxt.where(F.col("label") != F.col("_old")).count()
-        labels = nxt.select("userId", "label")
-        if changed == 0:
+    for _ in range(0, max_iter, rounds_per_check):
+        prev = labels
+        for _ in range(rounds_per_check):
+            prev = labels
+            offered = both.join(labels.select(F.col("userId").alias("src"), "label"), "src").select(
+                F.col("dst").alias("userId"), "label")
+            best = labels.unionByName(offered).groupBy("userId").agg(F.min("label").alias("label"))
+            hop = best.select(F.col("userId").alias("label"), F.col("label").alias("_ll"))
+            labels = best.join(hop, "label", "left").select(
+                "userId", F.least("label", F.coalesce("_ll", "label")).alias("label"))
+        step = labels.join(prev.select("userId", F.col("label").alias("_old")), "userId").checkpoint()
+        labels = step.select("userId", "label")
+        if step.where(F.col("label") != F.col("_old")).isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("userId", F.col("label").alias("community"), "size")

@@ -13,7 +13,7 @@ ARCHIVE_COLUMNS = ["kind", "topic", "partition", "offset", "arrival", "day", "ra
 
 
 def _non_blank_messages(log: DataFrame) -> DataFrame:
-    msgs = distinct_messages(log)
+    msgs = distinct_messages(log, ["timestamp", "value"])
     return msgs.where(~is_blank(F.col("value").cast("string")))
 
 
@@ -33,7 +33,7 @@ def drop_resent_messages(log: DataFrame) -> DataFrame:
     """The log with re-sent copies removed: per topic and value, only the message with the
     least arrival (then partition, then offset) stays; null and empty values are each
     their own message.  Columns: ``topic, partition, offset, arrival, value``."""
-    msgs = distinct_messages(log)
+    msgs = distinct_messages(log, ["timestamp", "value"])
     blank = msgs.where(is_blank(F.col("value").cast("string"))).select(
         *POSITION, F.col("timestamp").alias("arrival"), "value")
     first = F.min(F.struct(F.col("timestamp").alias("arrival"), "partition", "offset")).alias("_first")
@@ -49,7 +49,7 @@ def event_lateness(log: DataFrame, late_ms: int = 3_600_000) -> DataFrame:
     Columns: ``topic, day, messages, late_messages`` (lateness above ``late_ms``),
     ``early_messages`` (arrival before the event time) and ``max_lateness_ms``.
     """
-    msgs = distinct_messages(log)
+    msgs = distinct_messages(log, ["timestamp", "value"])
     edges = decode_edge_events(msgs, dedupe=False).select("topic", "arrival", "ts")
     users = decode_user_messages(msgs, dedupe=False).where(F.col("userId").isNotNull()).select("topic", "arrival", "ts")
     timed = edges.unionByName(users).where(F.col("ts").isNotNull())
@@ -74,7 +74,7 @@ def throughput_columns(msgs: DataFrame) -> list:
 def topic_throughput(log: DataFrame) -> DataFrame:
     """Messages, bytes and blank messages per topic and UTC minute of arrival.
     Columns: ``topic, minute_start, messages, bytes, blank_messages``."""
-    msgs = distinct_messages(log)
+    msgs = distinct_messages(log, ["timestamp", "value"])
     rows = msgs.select("topic", F.date_trunc("minute", "timestamp").alias("minute_start"), *throughput_columns(msgs))
     return rows.groupBy("topic", "minute_start").agg(
         F.sum("_one").cast("long").alias("messages"), F.sum("_bytes").cast("long").alias("bytes"),
@@ -84,7 +84,7 @@ def topic_throughput(log: DataFrame) -> DataFrame:
 def archive_rows(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every non-blank message of the three topics with its parsed fields, in the
     archive's shape.  Signups carry their ``userId`` as ``user1`` and no ``user2``."""
-    msgs = distinct_messages(log) if dedupe else log
+    msgs = distinct_messages(log, ["timestamp", "value"]) if dedupe else log
     kind = (F.when(F.col("topic") == F.lit(SIGNUP_TOPIC), F.lit("signup"))
               .when(F.col("topic") == F.lit(FOLLOW_TOPIC), F.lit("follow"))
               .when(F.col("topic") == F.lit(UNFOLLOW_TOPIC), F.lit("unfollow")))

@@ -71,7 +71,7 @@ def reject_report(log: DataFrame, nodes: DataFrame) -> DataFrame:
     id; ``undecodable``, ``self`` and ``not_onboarded`` for edge messages.  Columns:
     ``topic, day, reason, messages``.
     """
-    msgs = distinct_messages(log)
+    msgs = distinct_messages(log, ["timestamp", "value"])
     blank = (msgs.where(is_blank(F.col("value").cast("string")))
                  .select("topic", "timestamp", F.lit("blank").alias("reason")))
     users = decode_user_messages(msgs, dedupe=False)
