@@ -18,7 +18,7 @@ from followgraph.session import run_dir
 from followgraph.sources.client import JsonLinesClientFactory, write_with_client as deliver
 from followgraph.streaming import live as L
 from followgraph.streaming.consumer import EventConsumer
-from followgraph.streaming.runner import run_to_end, start_foreach_batch, topic_stream
+from followgraph.streaming.runner import DEFAULT_DEDUPE_DELAY, run_to_end, start_foreach_batch, topic_stream
 
 ALL_TOPICS = (SIGNUP_TOPIC, FOLLOW_TOPIC, UNFOLLOW_TOPIC)
 
@@ -26,7 +26,8 @@ ALL_TOPICS = (SIGNUP_TOPIC, FOLLOW_TOPIC, UNFOLLOW_TOPIC)
 def run_consumer(spark: SparkSession, topic_src: str, tables_dir: str, root: str, topics: tuple[str, ...],
                  counter_mode: str = "walk", checkpoint: str | None = None, trigger: dict | None = None,
                  fmt: str = "parquet", static_onboarding: DataFrame | None = None,
-                 max_files_per_trigger: int | None = None, show_counters: bool = False) -> EventConsumer:
+                 max_files_per_trigger: int | None = None, show_counters: bool = False,
+                 dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY) -> EventConsumer:
     """Entry point of a consumer: stream ``topics`` from ``topic_src`` into the node,
     counter, edge, archive and rejects tables under ``root``, starting from the stores
     in ``tables_dir``; checkpoint at ``checkpoint`` (default ``root/_checkpoint``).
@@ -34,7 +35,8 @@ def run_consumer(spark: SparkSession, topic_src: str, tables_dir: str, root: str
     t = tables(spark, tables_dir)
     consumer = EventConsumer(spark, root, t.graph_nodes, t.graph_edges, t.counter_hashes, topics,
                              counter_mode, static_onboarding, show_counters)
-    stream = topic_stream(spark, topic_src, topics, fmt=fmt, max_files_per_trigger=max_files_per_trigger)
+    stream = topic_stream(spark, topic_src, topics, fmt=fmt, max_files_per_trigger=max_files_per_trigger,
+                          dedupe_delay=dedupe_delay)
     query = start_foreach_batch(stream, consumer, checkpoint or f"{root}/_checkpoint", trigger)
     if trigger is None:
         run_to_end(query)
