@@ -82,6 +82,21 @@ def user_scorecard(users: DataFrame, edges: DataFrame) -> DataFrame:
     return card.select("userId", "onboarded_ts", "followers", "followings", "follower_ratio", "followers_rank")
 
 
+def counter_reconciliation(stored: DataFrame, edges: DataFrame) -> DataFrame:
+    """Users whose stored counters disagree with their degrees in the graph ``edges``;
+    a user missing on one side counts 0 there.  Columns: ``userId, stored_followers,
+    stored_followings, graph_followers, graph_followings``."""
+    s = stored.select("userId", F.col("followers").alias("stored_followers"),
+                      F.col("followings").alias("stored_followings"))
+    g = degrees(edges).select("userId", F.col("followers").alias("graph_followers"),
+                              F.col("followings").alias("graph_followings"))
+    both = s.join(g, "userId", "full").select(
+        "userId", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                    for c in ["stored_followers", "stored_followings", "graph_followers", "graph_followings"]])
+    return both.where((F.col("stored_followers") != F.col("graph_followers"))
+                      | (F.col("stored_followings") != F.col("graph_followings")))
+
+
 def degree_distribution(card: DataFrame) -> DataFrame:
     """Histogram of follower counts: ``followers, users, share``."""
     hist = card.groupBy("followers").agg(F.count(F.lit(1)).alias("users"))

@@ -109,14 +109,18 @@ def admit_unfollows(unfollows: DataFrame, edges: DataFrame) -> DataFrame:
     return out.select("topic", "partition", "offset", *PAIR, "ts", accepted.alias("accepted"))
 
 
-def insert_follow_edges(edges: DataFrame, admitted: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Stored edges plus one edge per admitted follow whose two users both exist as
-    nodes, with the follow's time as ``since_ts``."""
+def new_follow_edges(admitted: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One edge per admitted follow whose two users both exist as nodes, with the
+    follow's time as ``since_ts``."""
     ids = nodes.select("userId").distinct()
-    new = (admitted.join(ids.withColumnRenamed("userId", "user1"), "user1", "left_semi")
-                   .join(ids.withColumnRenamed("userId", "user2"), "user2", "left_semi")
-                   .select(*PAIR, F.col("ts").alias("since_ts")))
-    return edges.select(*PAIR, "since_ts").unionByName(new)
+    return (admitted.join(ids.withColumnRenamed("userId", "user1"), "user1", "left_semi")
+                    .join(ids.withColumnRenamed("userId", "user2"), "user2", "left_semi")
+                    .select(*PAIR, F.col("ts").alias("since_ts")))
+
+
+def insert_follow_edges(edges: DataFrame, admitted: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Stored edges plus the new edges of the admitted follows (``new_follow_edges``)."""
+    return edges.select(*PAIR, "since_ts").unionByName(new_follow_edges(admitted, nodes))
 
 
 def delete_follow_edges(edges: DataFrame, unfollows: DataFrame) -> DataFrame:

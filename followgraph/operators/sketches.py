@@ -21,15 +21,15 @@ def approx_distinct_followers(events: DataFrame, rsd: float = 0.01) -> DataFrame
         F.approx_count_distinct("user1", rsd).cast("double").alias("approx_followers"))
 
 
-def daily_user_sketches(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+def daily_user_sketches(events: DataFrame, lg_config_k: int = 18) -> DataFrame:
     """One mergeable HLL sketch of acting users per UTC day: ``day, sketch``."""
     return events.groupBy(utc_day("ts").alias("day")).agg(
         F.hll_sketch_agg("user1", lg_config_k).alias("sketch"))
 
 
-def approx_daily_active_users(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+def approx_daily_active_users(events: DataFrame, lg_config_k: int = 18) -> DataFrame:
     """Estimated distinct acting users per UTC day, from per-day HLL sketches
-    (``lg_config_k=14`` gives about 0.8% standard error)."""
+    (``lg_config_k=18`` gives about 0.2% relative standard error in a 256 KiB sketch)."""
     return daily_user_sketches(events, lg_config_k).select(
         "day", F.hll_sketch_estimate("sketch").cast("double").alias("approx_active_users"))
 

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from followgraph.operators import analytics as A
 from followgraph.operators import graph_algorithms as GA
+from followgraph.operators import recommender as R
 from followgraph.operators import sketches as S
+from followgraph.operators.graph import live_graph
 from followgraph.operators.graph import connection_changes as replay_changes
 from followgraph.operators.users import admit_new_users, enrich_users
-from followgraph.plans.common import live_edges, live_edges_materialized, onboarding, tables, valid_events
+from followgraph.plans.common import live_edges, live_edges_materialized, materialized, onboarding, tables, valid_events
 from followgraph.sources.hashes import stored_counters
 
 
@@ -61,6 +63,12 @@ def user_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _scorecard(tables(spark, tables_dir))
 
 
+def counter_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users whose stored counters disagree with the degrees of the live graph."""
+    t = tables(spark, tables_dir)
+    return A.counter_reconciliation(stored_counters(t.counter_hashes), live_edges(t))
+
+
 def degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Histogram of follower counts over onboarded users."""
     return A.degree_distribution(_scorecard(tables(spark, tables_dir)))
@@ -139,3 +147,15 @@ def signup_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     admitted = admit_new_users(t.signup_requests, t.graph_nodes.select("userId"))
     return A.signup_funnel(t.signup_requests, admitted, enrich_users(t.accounts, t.cities))
+
+
+def follow_recommender_model(spark: SparkSession, tables_dir: str, k: int = 5, train_share: float = 0.8) -> DataFrame:
+    """Train the next-follow model on the history up to the time by which
+    ``train_share`` of the accepted events had happened, then score the friend-of-friend
+    candidates of the current graph: the ``k`` most likely follows per user."""
+    t = tables(spark, tables_dir)
+    events = materialized(valid_events(t))
+    cutoff = int(events.approxQuantile("ts", [train_share], 0.001)[0])
+    rows = materialized(R.training_set(t.graph_edges, events, cutoff))
+    model = R.train(rows)
+    return R.recommend(model, live_graph(t.graph_edges, events), k)

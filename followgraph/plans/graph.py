@@ -9,6 +9,7 @@ from followgraph.operators import graph as G
 from followgraph.operators.users import active_user_ids, enrich_users, new_user_nodes
 from followgraph.plans.common import live_edges, tables, user_events, valid_events
 from followgraph.session import run_dir
+from followgraph.sources.store import write_batch
 
 #: Default query of ``graph_sql_query``: in-edges per followed user that has a node.
 DEFAULT_GRAPH_SQL = (
@@ -153,3 +154,27 @@ def write_labelled_nodes(spark: SparkSession, tables_dir: str, labels: tuple[str
     t = tables(spark, tables_dir)
     target = dst or run_dir(spark, "labelled-nodes")
     return write_labelled_nodes_to(enrich_users(t.accounts, t.cities), target, labels, mode)
+
+
+def run_admit_unfollows(spark: SparkSession, tables_dir: str, report_out: str) -> DataFrame:
+    """Entry point: write the unfollows with nothing to remove to a report table."""
+    unfollow_rejects(spark, tables_dir).write.mode("overwrite").parquet(report_out)
+    return spark.read.parquet(report_out)
+
+
+def run_delete_follow_edges(spark: SparkSession, tables_dir: str, edges_out: str) -> DataFrame:
+    """Entry point: rewrite the edge table at ``edges_out`` without the unfollowed pairs."""
+    delete_follow_edges(spark, tables_dir).write.mode("overwrite").parquet(edges_out)
+    return spark.read.parquet(edges_out)
+
+
+def run_insert_follow_edges(spark: SparkSession, tables_dir: str, edges_dir: str, batch_id: int) -> DataFrame:
+    """Entry point: append the new edges as batch ``batch_id`` of the edge table at
+    ``edges_dir``; rerunning the same batch replaces its own rows instead of adding
+    them again.  Returns the new edges."""
+    t = tables(spark, tables_dir)
+    follows = valid_events(t).where(F.col("op") == F.lit("follow"))
+    admitted = G.admit_new_follows(follows, t.graph_edges)
+    new = G.new_follow_edges(admitted, t.graph_nodes)
+    write_batch(new, edges_dir, batch_id)
+    return new

@@ -61,3 +61,22 @@ def run_export_edge_events(spark: SparkSession, tables_dir: str, dst: str, fmt:
     msgs = export_edge_events(spark, tables_dir)
     publish_topic(msgs.select(F.col("message").alias("value"), F.col("target_topic").alias("topic")), dst, fmt=fmt)
     return msgs
+
+
+def run_valid_edge_events(spark: SparkSession, tables_dir: str, out: str, rejects_out: str) -> DataFrame:
+    """Entry point: write the accepted edge events to ``out`` and the dropped ones, with
+    their reason, to the rejects table ``rejects_out`` (both overwritten)."""
+    t = tables(spark, tables_dir)
+    classified = V.classify_edge_events(edge_events(t), onboarding(t))
+    classified.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(out)
+    classified.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(rejects_out)
+    return spark.read.parquet(out)
+
+
+def run_decode_user_events(spark: SparkSession, tables_dir: str, out: str, rejects_out: str) -> DataFrame:
+    """Entry point: write the decoded user events to ``out`` and the payloads without a
+    user id, with their raw text, to the rejects table ``rejects_out``."""
+    log = tables(spark, tables_dir).topic_log
+    E.decode_user_events(log).write.mode("overwrite").parquet(out)
+    E.rejected_user_messages(log).write.mode("overwrite").parquet(rejects_out)
+    return spark.read.parquet(out)

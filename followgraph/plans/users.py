@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from followgraph.operators import events as E
 from followgraph.operators import users as U
@@ -13,7 +14,6 @@ from followgraph.sources.store import KeyedTable
 from followgraph.sources.topics import publish_topic
 from followgraph.schemas import SIGNUP_TOPIC
 from followgraph.session import run_dir
-from pyspark.sql import types as T
 
 
 def enrich_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,17 +57,20 @@ def signup_onboarding(spark: SparkSession, tables_dir: str) -> DataFrame:
 ACTIVE_SET_SCHEMA = T.StructType([T.StructField("userId", T.LongType())])
 
 
-def run_signup_onboarding(spark: SparkSession, requests: DataFrame, accounts: DataFrame, cities: DataFrame,
-                          active_dir: str, topic_dst: str, batch_id: int, topic: str = SIGNUP_TOPIC,
-                          fmt: str = "parquet") -> DataFrame:
-    """Entry point for one batch of signup requests (a batch job or one micro-batch).
+def run_signup_onboarding(spark: SparkSession, requests: DataFrame, nodes: DataFrame, accounts: DataFrame,
+                          cities: DataFrame, active_dir: str, topic_dst: str, batch_id: int,
+                          topic: str = SIGNUP_TOPIC, fmt: str = "parquet") -> DataFrame:
+    """Entry point for one batch of signup requests (a batch job or one micro-batch of a
+    request stream, called from ``foreachBatch``).
 
-    Active ids are read from the active-user set as of the batches before ``batch_id``,
-    so a replayed batch admits the same ids again and its writes replace themselves; the
-    admitted ids are then added to the set.  Events are published keyless on ``topic``.
+    Active ids are the node ids plus the active-user set as of the batches before
+    ``batch_id``, so a replayed batch admits the same ids again and its writes replace
+    themselves; the admitted ids are then added to the set.  Events are published
+    keyless on ``topic``.
     """
     active = KeyedTable(spark, active_dir, ["userId"], ACTIVE_SET_SCHEMA)
-    events = U.signup_events(requests, active.current(before=batch_id), accounts, cities).persist()
+    known = nodes.select("userId").unionByName(active.current(before=batch_id))
+    events = U.signup_events(requests, known, accounts, cities).persist()
     try:
         publish_topic(events.select("value"), topic_dst, topic=topic, fmt=fmt)
         active.write(events.select("userId"), batch_id)
@@ -87,3 +90,18 @@ def publish_user_events(spark: SparkSession, tables_dir: str, dst: str | None =
     target = dst or run_dir(spark, "signup-topic")
     publish_topic(export_user_events(spark, tables_dir).select("value"), target, topic=topic)
     return spark.read.parquet(target)
+
+
+def run_admit_new_users(spark: SparkSession, tables_dir: str, active_dir: str, batch_id: int) -> DataFrame:
+    """Entry point: admit the requests as batch ``batch_id`` against the active-user set
+    at ``active_dir`` (graph node ids plus ids admitted by earlier batches) and add the
+    admitted ids to the set; a replayed batch admits the same ids again."""
+    t = tables(spark, tables_dir)
+    active = KeyedTable(spark, active_dir, ["userId"], ACTIVE_SET_SCHEMA)
+    known = t.graph_nodes.select("userId").unionByName(active.current(before=batch_id))
+    admitted = U.admit_new_users(t.signup_requests, known).persist()
+    try:
+        active.write(admitted.select(F.col("user_id").alias("userId")), batch_id)
+        return admitted
+    finally:
+        admitted.unpersist()
