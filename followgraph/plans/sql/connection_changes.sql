@@ -1,8 +1,4 @@
 -- Accepted events that connect or disconnect a pair, replayed from an empty graph.
 {valid_events}
-, ordered AS (
-  SELECT *, lag(op) OVER (PARTITION BY user1, user2
-                          ORDER BY ts, CASE op WHEN 'follow' THEN 0 ELSE 1 END, "partition", "offset") AS prev
-  FROM valid
-)
-SELECT topic, "partition", "offset", op, user1, user2, ts FROM ordered WHERE op <> COALESCE(prev, 'unfollow')
+{changes}
+SELECT topic, "partition", "offset", op, user1, user2, ts FROM changes
