@@ -59,7 +59,8 @@ def connection_changes(events: DataFrame, start: DataFrame | None = None,
 _MIN_LONG = -(2 ** 63)
 
 
-def live_graph(start_edges: DataFrame | None, events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def live_graph(start_edges: DataFrame | None, events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS,
+               parallel: bool = False) -> DataFrame:
     """The graph left after replaying edge events over stored edges.
 
     ``start_edges`` are collapsed to one edge per pair (see ``start_graph``).  After a
@@ -69,7 +70,9 @@ def live_graph(start_edges: DataFrame | None, events: DataFrame, bucket_ms: int
     keeps its stored ``since_ts``.  So the graph needs no ordered replay: one partial
     aggregate per pair finds the last event and the last unfollow, and a second finds
     the first follow after it.  Delivering the same events twice or in another order
-    gives the same graph.  Columns: ``user1, user2, since_ts``.
+    gives the same graph.  With ``parallel=True`` every follow after the last unfollow
+    stays as its own edge (the multigraph of repeated follows; stored parallel edges of
+    a never-unfollowed pair are kept as stored).  Columns: ``user1, user2, since_ts``.
     """
     ts, op_rank, part, off = event_order()
     key = F.struct(ts.alias("ts"), op_rank.alias("r"), part.cast("long").alias("p"), off.alias("o"))
@@ -83,8 +86,18 @@ def live_graph(start_edges: DataFrame | None, events: DataFrame, bucket_ms: int
     last = rows.groupBy(*PAIR).agg(F.max_by("op", "_key").alias("_last_op"),
                                    F.max(F.when(is_unfollow, F.col("_key"))).alias("_last_unfollow"))
     ending_connected = last.where(F.col("_last_op") == F.lit("follow")).select(*PAIR, "_last_unfollow")
+    if parallel:
+        stored = start_edges.where(F.col("user1") != F.col("user2")) if start_edges is not None else None
+        rows = rows.where(F.col("_key.ts") != F.lit(_MIN_LONG)) if stored is not None else rows
+        if stored is not None:
+            start_key = F.struct(F.lit(_MIN_LONG).alias("ts"), F.lit(0).alias("r"),
+                                 F.lit(_MIN_LONG).alias("p"), F.lit(_MIN_LONG).alias("o"))
+            rows = rows.unionByName(stored.select(*PAIR, start_key.alias("_key"), F.lit("follow").alias("op"),
+                                                  F.col("since_ts").alias("_since")))
     follows = rows.where(~is_unfollow).join(ending_connected, PAIR)
     after = follows.where(F.col("_last_unfollow").isNull() | (F.col("_key") > F.col("_last_unfollow")))
+    if parallel:
+        return after.select(*PAIR, F.col("_since").alias("since_ts"))
     return after.groupBy(*PAIR).agg(F.min_by("_since", "_key").alias("since_ts"))
 
 

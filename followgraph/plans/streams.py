@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from followgraph.plans.common import onboarding, tables
+from followgraph.plans.users import run_signup_onboarding
 from followgraph.schemas import FOLLOW_TOPIC, SIGNUP_TOPIC, UNFOLLOW_TOPIC
 from followgraph.session import run_dir
 from followgraph.sources.client import JsonLinesClientFactory, write_with_client as deliver
@@ -101,6 +102,28 @@ def fan_out_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def run_signup_stream(spark: SparkSession, requests_src: str, tables_dir: str, root: str, topic_dst: str,
+                      trigger: dict | None = None, fmt: str = "parquet", topic: str = SIGNUP_TOPIC):
+    """Entry point of the signup pipeline as a stream: each micro-batch of signup requests
+    is admitted against the node table and the active-user set, looked up in the profile
+    tables and published on the signup topic (``users.run_signup_onboarding``)."""
+    t = tables(spark, tables_dir)
+    schema = t.signup_requests.schema
+    requests = spark.readStream.schema(schema)
+    requests = requests.option("pathGlobFilter", "signup_requests.parquet").parquet(tables_dir) \
+        if requests_src == t.path("signup_requests") else requests.parquet(requests_src)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            run_signup_onboarding(spark, batch, t.graph_nodes, t.accounts, t.cities, f"{root}/active_users",
+                                  topic_dst, batch_id, topic=topic, fmt=fmt)
+
+    query = start_foreach_batch(requests, handle, f"{root}/_checkpoint", trigger)
+    if trigger is None:
+        run_to_end(query)
+    return query
+
+
 LIVE_TRENDS = T.StructType([T.StructField("user2", T.LongType()), T.StructField("window_start", T.TimestampType()),
                             T.StructField("follows", T.LongType()), T.StructField("unfollows", T.LongType()),
                             T.StructField("net", T.LongType())])

@@ -107,3 +107,9 @@ def test_graph_algorithms_small(spark):
     assert sug[(1, 1)] == (3, 1) and sug[(2, 1)] == (4, 1)
     mutual = {(r.user_a, r.user_b) for r in A.mutual_follows(ed).collect()}
     assert mutual == {(1, 2)}
+
+
+def test_parallel_edges_keep_repeated_follows(spark):
+    valid, _ = h3_valid(spark)
+    got = sorted(tuple(r) for r in G.live_graph(None, valid, parallel=True).collect())
+    assert got == [(1, 2, 40), (1, 2, 50), (2, 3, 90)]

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from followgraph.operators import counters as C
 from followgraph.operators.users import new_user_nodes
-from followgraph.plans import common, streams
+from followgraph.operators.events import decode_user_events
+from followgraph.plans import common, streams, users
 from followgraph.schemas import FOLLOW_TOPIC, SIGNUP_TOPIC, UNFOLLOW_TOPIC
 from followgraph.sources.hashes import stored_counters
 
@@ -118,3 +119,22 @@ def test_sessions_stream_equal_batch(spark, small, split_log):
     sink = L.SessionSink(spark, f"{root}/sessions", streams.SESSIONS)
     run_to_end(start_foreach_batch(L.accepted_edge_events(stream, common.onboarding(t)), sink, f"{root}/_ck"))
     assert rows_of(sink.result()) == rows_of(expected)
+
+
+def test_consumer_metrics_and_signup_stream(spark, small, split_log):
+    consumer = consume(spark, small, split_log, (SIGNUP_TOPIC, FOLLOW_TOPIC, UNFOLLOW_TOPIC), "walk", onboarding=False)
+    assert sum(m.get("nodes_created", 0) for m in consumer.metrics) == consumer.nodes_added.current().count()
+    created = sum(m.get("edges_created", 0) for m in consumer.metrics)
+    assert created >= consumer.edge_table.current().where("connected").count()
+    t = common.tables(spark, small)
+    root = tempfile.mkdtemp(prefix="signup-stream-")
+    topic_dir = f"{root}/topic"
+    streams.run_signup_stream(spark, t.path("signup_requests"), small, root, topic_dir)
+    published = spark.read.parquet(topic_dir)
+    messages = published.count()
+    admitted = {r.user_id for r in users.admit_new_users(spark, small).collect()}
+    assert {r.userId for r in decode_user_events(published).collect()} == admitted
+    assert messages == len(admitted)
+    # running again on the same checkpoint publishes nothing more
+    streams.run_signup_stream(spark, t.path("signup_requests"), small, root, topic_dir)
+    assert spark.read.parquet(topic_dir).count() == messages
