@@ -69,34 +69,41 @@ def decode_edge_payload(data: Column | str) -> list[Column]:
     return [whole_number(F.get(parts, i)).alias(name) for i, name in enumerate(["user1", "user2", "ts"])]
 
 
-def decode_edge_events(log: DataFrame, dedupe: bool = True) -> DataFrame:
+def decode_edge_events(log: DataFrame, dedupe: bool = True, with_text: bool = True) -> DataFrame:
     """Typed follow and unfollow events, one row per non-blank message.
 
-    Columns: ``topic, partition, offset, arrival, data, op, user1, user2, ts``.
-    Nothing else is removed: self-follows, repeats, unknown users and re-sent messages
-    all stay.  ``dedupe=False`` skips the per-position de-duplication for inputs that
-    are known to hold one row per position (a micro-batch of a broker source).
+    Columns: ``topic, partition, offset, arrival, data, op, user1, user2, ts`` (without
+    ``data`` when ``with_text`` is false).  Nothing else is removed: self-follows,
+    repeats, unknown users and re-sent messages all stay.
+
+    Copies stored at one position decode to identical rows, so the per-position dedupe
+    runs after decoding, over the output columns: without the text it shuffles a few
+    numbers per message instead of the payload.  ``dedupe=False`` is for inputs known to
+    hold one row per position (a micro-batch already deduplicated).
     """
-    edges = log.where(F.col("topic").isin(*EDGE_TOPICS))
-    if dedupe:
-        edges = distinct_messages(edges, ["timestamp", "value"])
-    edges = edges.select(*POSITION, F.col("timestamp").alias("arrival"), payload_text("value").alias("data"))
+    edges = log.where(F.col("topic").isin(*EDGE_TOPICS)).select(
+        *POSITION, F.col("timestamp").alias("arrival"), payload_text("value").alias("data"))
     edges = edges.where(~is_blank("data"))
-    return edges.select(*POSITION, "arrival", "data", op_of_topic().alias("op"), *decode_edge_payload("data"))
+    out = edges.select(*POSITION, "arrival", "data", op_of_topic().alias("op"), *decode_edge_payload("data"))
+    if not with_text:
+        out = out.drop("data")
+    return out.distinct() if dedupe else out
 
 
-def decode_user_messages(log: DataFrame, dedupe: bool = True) -> DataFrame:
+def decode_user_messages(log: DataFrame, dedupe: bool = True, with_text: bool = True) -> DataFrame:
     """Every non-blank signup message with its decoded user-event fields and raw text.
 
-    Columns: ``topic, partition, offset, arrival, raw`` and the eight user-event fields.
-    Rows whose ``userId`` is null are rejects (see ``decode_user_events``).
+    Columns: ``topic, partition, offset, arrival, raw`` (unless ``with_text`` is false)
+    and the eight user-event fields.  Rows whose ``userId`` is null are rejects (see
+    ``decode_user_events``).  As for edge events, the dedupe runs after decoding.
     """
-    users = log.where(F.col("topic") == F.lit(SIGNUP_TOPIC))
-    if dedupe:
-        users = distinct_messages(users, ["timestamp", "value"])
-    users = users.select(*POSITION, F.col("timestamp").alias("arrival"), payload_text("value").alias("raw"))
+    users = log.where(F.col("topic") == F.lit(SIGNUP_TOPIC)).select(
+        *POSITION, F.col("timestamp").alias("arrival"), payload_text("value").alias("raw"))
     users = users.where(~is_blank("raw"))
-    return users.select(*POSITION, "arrival", "raw", *json_user_fields("raw"))
+    out = users.select(*POSITION, "arrival", "raw", *json_user_fields("raw"))
+    if not with_text:
+        out = out.drop("raw")
+    return out.distinct() if dedupe else out
 
 
 def decode_user_events(log: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -104,7 +111,7 @@ def decode_user_events(log: DataFrame, dedupe: bool = True) -> DataFrame:
 
     Columns: ``partition, offset, arrival`` and the eight user-event fields.
     """
-    msgs = decode_user_messages(log, dedupe)
+    msgs = decode_user_messages(log, dedupe, with_text=False)
     return msgs.where(F.col("userId").isNotNull()).select(
         "partition", "offset", "arrival", *[n for n, _ in USER_EVENT_FIELDS])
 

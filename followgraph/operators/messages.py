@@ -49,9 +49,8 @@ def event_lateness(log: DataFrame, late_ms: int = 3_600_000) -> DataFrame:
     Columns: ``topic, day, messages, late_messages`` (lateness above ``late_ms``),
     ``early_messages`` (arrival before the event time) and ``max_lateness_ms``.
     """
-    msgs = distinct_messages(log, ["timestamp", "value"])
-    edges = decode_edge_events(msgs, dedupe=False).select("topic", "arrival", "ts")
-    users = decode_user_messages(msgs, dedupe=False).where(F.col("userId").isNotNull()).select("topic", "arrival", "ts")
+    edges = decode_edge_events(log, with_text=False).select("topic", "arrival", "ts")
+    users = decode_user_messages(log, with_text=False).where(F.col("userId").isNotNull()).select("topic", "arrival", "ts")
     timed = edges.unionByName(users).where(F.col("ts").isNotNull())
     lateness = F.unix_millis("arrival") - F.col("ts")
     timed = timed.select("topic", timestamp_utc_day("arrival").alias("day"), lateness.alias("_late"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from followgraph.functions.timefmt import timestamp_utc_day
-from followgraph.operators.events import decode_edge_events, decode_user_messages, distinct_messages, is_blank
+from followgraph.operators.events import POSITION, decode_edge_events, decode_user_messages, is_blank
 
 REASONS = ("undecodable", "self", "not_onboarded")
 
@@ -60,8 +60,8 @@ def edge_event_rejects(events: DataFrame, onboarding: DataFrame) -> DataFrame:
 def valid_events_from_log(log: DataFrame, nodes: DataFrame) -> DataFrame:
     """Accepted edge events of a whole topic log, with onboarding taken from the node
     table and the log's own signup messages."""
-    users = decode_user_messages(log).where(F.col("userId").isNotNull())
-    return valid_edge_events(decode_edge_events(log), onboarding_times(nodes, users))
+    users = decode_user_messages(log, with_text=False).where(F.col("userId").isNotNull())
+    return valid_edge_events(decode_edge_events(log, with_text=False), onboarding_times(nodes, users))
 
 
 def reject_report(log: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -71,14 +71,14 @@ def reject_report(log: DataFrame, nodes: DataFrame) -> DataFrame:
     id; ``undecodable``, ``self`` and ``not_onboarded`` for edge messages.  Columns:
     ``topic, day, reason, messages``.
     """
-    msgs = distinct_messages(log, ["timestamp", "value"])
-    blank = (msgs.where(is_blank(F.col("value").cast("string")))
-                 .select("topic", "timestamp", F.lit("blank").alias("reason")))
-    users = decode_user_messages(msgs, dedupe=False)
+    blank = (log.where(is_blank(F.col("value").cast("string")))
+                .select(*POSITION, "timestamp").distinct()
+                .select("topic", "timestamp", F.lit("blank").alias("reason")))
+    users = decode_user_messages(log, with_text=False)
     no_user = users.where(F.col("userId").isNull()).select(
         "topic", F.col("arrival").alias("timestamp"), F.lit("no_user").alias("reason"))
     onboarding = onboarding_times(nodes, users.where(F.col("userId").isNotNull()))
-    edges = edge_event_rejects(decode_edge_events(msgs, dedupe=False), onboarding).select(
+    edges = edge_event_rejects(decode_edge_events(log, with_text=False), onboarding).select(
         "topic", F.col("arrival").alias("timestamp"), "reason")
     rows = blank.unionByName(no_user).unionByName(edges)
     return (rows.groupBy("topic", timestamp_utc_day("timestamp").alias("day"), "reason")

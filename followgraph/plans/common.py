@@ -22,9 +22,16 @@ def tables(spark: SparkSession, tables_dir: str) -> Tables:
 
 
 def edge_events(t: Tables) -> DataFrame:
+    """Decoded edge events with their payload text."""
     return decode_edge_events(t.topic_log)
 
 
+def edge_facts(t: Tables) -> DataFrame:
+    """Decoded edge events without the payload text, for jobs that only count, validate
+    or replay them (the dedupe then shuffles numbers only)."""
+    return decode_edge_events(t.topic_log, with_text=False)
+
+
 def user_events(t: Tables) -> DataFrame:
     return decode_user_events(t.topic_log)
 
@@ -33,8 +40,9 @@ def onboarding(t: Tables) -> DataFrame:
     return onboarding_times(t.graph_nodes, user_events(t))
 
 
-def valid_events(t: Tables) -> DataFrame:
-    return valid_edge_events(edge_events(t), onboarding(t))
+def valid_events(t: Tables, with_text: bool = False) -> DataFrame:
+    """Accepted edge events; with ``with_text`` they keep the payload text."""
+    return valid_edge_events(edge_events(t) if with_text else edge_facts(t), onboarding(t))
 
 
 def live_edges(t: Tables) -> DataFrame:

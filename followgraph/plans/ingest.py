@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from followgraph.operators import events as E
 from followgraph.operators import validity as V
-from followgraph.plans.common import edge_events, onboarding, tables, valid_events
+from followgraph.plans.common import edge_events, edge_facts, onboarding, tables, valid_events
 from followgraph.sources.topics import publish_topic
 
 
@@ -28,7 +28,7 @@ def decode_user_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def valid_edge_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The edge events the platform accepts."""
-    return valid_events(tables(spark, tables_dir))
+    return valid_events(tables(spark, tables_dir), with_text=True)
 
 
 def edge_event_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_time_format(spark: SparkSession, tables_dir: str, now_ms: int = 1_772_712_429_250,
                       pattern: str = "yyyy-MM-dd HH:mm:ss.SSS") -> DataFrame:
     """Edge events with missing times stamped with a fixed run time, and the time as text."""
-    ev = edge_events(tables(spark, tables_dir))
+    ev = edge_facts(tables(spark, tables_dir))
     return E.with_event_time(ev, now_ms, pattern).select("topic", "partition", "offset", "ts_filled", "ts_text")
 
 
