@@ -17,13 +17,23 @@ PROFILE_COLUMNS = ["id", "city_id", "age", "gender", "city", "state"]
 USER_EVENT_COLUMNS = [n for n, _ in USER_EVENT_FIELDS]
 
 
+#: Most city rows the city table may have to be broadcast to every task.
+MAX_BROADCAST_CITIES = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged
+    (the join then shuffles both sides).  The check reads at most ``max_rows + 1`` rows."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def enrich_users(accounts: DataFrame, cities: DataFrame) -> DataFrame:
     """Accounts joined to their city (inner join on ``city_id``), with city and state as
-    stored.  The city table is a fixed-size dimension of a few hundred rows, so it is
-    broadcast and the accounts are never shuffled.  Columns: ``id, city_id, age,
-    gender, city, state``."""
-    return (accounts.join(F.broadcast(cities.select("city_id", "city", "state")), "city_id")
-                    .select(*PROFILE_COLUMNS))
+    stored.  The city table is a small dimension, so it is broadcast (after a size check)
+    and the accounts are never shuffled.  Columns: ``id, city_id, age, gender, city,
+    state``."""
+    dim = bounded_broadcast(cities.select("city_id", "city", "state"), MAX_BROADCAST_CITIES)
+    return accounts.join(dim, "city_id").select(*PROFILE_COLUMNS)
 
 
 def label_gender(users: DataFrame, column: str = "gender") -> DataFrame:
