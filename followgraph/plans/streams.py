@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from followgraph.plans.common import onboarding, tables
+from followgraph.plans.common import materialized, onboarding, tables
 from followgraph.plans.users import run_signup_onboarding
 from followgraph.schemas import FOLLOW_TOPIC, SIGNUP_TOPIC, UNFOLLOW_TOPIC
 from followgraph.session import run_dir
@@ -46,7 +46,9 @@ def run_consumer(spark: SparkSession, topic_src: str, tables_dir: str, root: str
 
 def _run(spark, tables_dir, name, topics, mode, validate_with_log=True, **kw) -> EventConsumer:
     t = tables(spark, tables_dir)
-    ref = onboarding(t) if validate_with_log else None
+    # onboarding times from the node table and the whole signup topic, computed once
+    # (checkpointed) instead of in every micro-batch
+    ref = materialized(onboarding(t)) if validate_with_log else None
     return run_consumer(spark, t.path("topic_log"), tables_dir, run_dir(spark, name), topics, mode,
                         static_onboarding=ref, **kw)
 
@@ -176,7 +178,8 @@ def follow_activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "sessions")
     stream = topic_stream(spark, t.path("topic_log"), (FOLLOW_TOPIC, UNFOLLOW_TOPIC))
     sink = L.SessionSink(spark, f"{root}/sessions", SESSIONS)
-    run_to_end(start_foreach_batch(L.accepted_edge_events(stream, onboarding(t)), sink, f"{root}/_checkpoint"))
+    ref = materialized(onboarding(t))
+    run_to_end(start_foreach_batch(L.accepted_edge_events(stream, ref), sink, f"{root}/_checkpoint"))
     return sink.result()
 
 
