@@ -36,17 +36,24 @@ _JSON_KIND = {
 }
 
 
-def json_user_fields(text: Column | str) -> list[Column]:
+def parsed_json(text: Column | str) -> Column:
+    """The payload parsed once into a variant (null when it is not valid JSON)."""
+    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+
+
+def json_user_fields(text: Column | str, doc: Column | str | None = None) -> list[Column]:
     """The user-event fields of a JSON payload, one typed column per field.
 
     The text must be one complete JSON object.  A field keeps its value only when the
     JSON value has the field's own kind: a whole number for the numeric fields, a
     string for the text fields, ``true``/``false`` for ``isActive``.  Absent fields,
     JSON nulls, quoted numbers, fractions and numbers outside the column's range give
-    null; unknown fields are ignored and names match exactly.
+    null; unknown fields are ignored and names match exactly.  ``doc`` is the payload
+    already parsed by ``parsed_json`` (computed in an earlier projection, so each
+    payload is parsed once).
     """
     t = F.col(text) if isinstance(text, str) else text
-    doc = F.try_parse_json(t)
+    doc = parsed_json(t) if doc is None else (F.col(doc) if isinstance(doc, str) else doc)
     trimmed = F.trim(t)
     whole_object = (
         F.startswith(trimmed, F.lit("{")) & F.endswith(trimmed, F.lit("}"))

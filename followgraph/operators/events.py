@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from followgraph.functions.parsing import json_user_fields, whole_number
+from followgraph.functions.parsing import json_user_fields, parsed_json, whole_number
 from followgraph.functions.timefmt import DEFAULT_TIME_PATTERN, format_epoch_ms
 from followgraph.schemas import EDGE_TOPICS, FOLLOW_TOPIC, SIGNUP_TOPIC, UNFOLLOW_TOPIC, USER_EVENT_FIELDS
 from followgraph.sources.topics import payload_text
@@ -99,8 +99,8 @@ def decode_user_messages(log: DataFrame, dedupe: bool = True, with_text: bool =
     """
     users = log.where(F.col("topic") == F.lit(SIGNUP_TOPIC)).select(
         *POSITION, F.col("timestamp").alias("arrival"), payload_text("value").alias("raw"))
-    users = users.where(~is_blank("raw"))
-    out = users.select(*POSITION, "arrival", "raw", *json_user_fields("raw"))
+    users = users.where(~is_blank("raw")).withColumn("_doc", parsed_json("raw"))
+    out = users.select(*POSITION, "arrival", "raw", *json_user_fields("raw", "_doc"))
     if not with_text:
         out = out.drop("raw")
     return out.distinct() if dedupe else out

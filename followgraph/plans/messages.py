@@ -37,7 +37,7 @@ def run_event_archive_backfill(spark: SparkSession, tables_dir: str, archive: st
     read back.
     """
     target = archive or run_dir(spark, "event-archive")
-    rows = event_archive_backfill(spark, tables_dir)
+    rows = event_archive_backfill(spark, tables_dir).hint("rebalance", "day", "kind")
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "kind").parquet(target))
     return spark.read.parquet(target).select(*M.ARCHIVE_COLUMNS)
