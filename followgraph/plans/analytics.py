@@ -12,7 +12,15 @@ from followgraph.operators import sketches as S
 from followgraph.operators.graph import live_graph
 from followgraph.operators.graph import connection_changes as replay_changes
 from followgraph.operators.users import admit_new_users, enrich_users
-from followgraph.plans.common import live_edges, live_edges_materialized, materialized, onboarding, tables, valid_events
+from followgraph.plans.common import (
+    live_edges,
+    live_edges_materialized,
+    materialized,
+    shared_onboarding,
+    shared_valid_events,
+    tables,
+    valid_events,
+)
 from followgraph.sources.hashes import stored_counters
 
 
@@ -55,7 +63,7 @@ def unfollow_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _scorecard(t) -> DataFrame:
-    return A.user_scorecard(onboarding(t), live_edges(t))
+    return A.user_scorecard(shared_onboarding(t), live_edges(t))
 
 
 def user_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +85,7 @@ def degree_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def time_to_first_follow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delay from onboarding to the first accepted follow, per user."""
     t = tables(spark, tables_dir)
-    return A.time_to_first_follow(onboarding(t), valid_events(t))
+    return A.time_to_first_follow(shared_onboarding(t), shared_valid_events(t))
 
 
 def mutual_follows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,7 +162,7 @@ def follow_recommender_model(spark: SparkSession, tables_dir: str, k: int = 5, t
     ``train_share`` of the accepted events had happened, then score the friend-of-friend
     candidates of the current graph: the ``k`` most likely follows per user."""
     t = tables(spark, tables_dir)
-    events = materialized(valid_events(t))
+    events = shared_valid_events(t)
     cutoff = int(events.approxQuantile("ts", [train_share], 0.001)[0])
     rows = materialized(R.training_set(t.graph_edges, events, cutoff))
     model = R.train(rows)

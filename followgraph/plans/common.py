@@ -45,10 +45,6 @@ def valid_events(t: Tables, with_text: bool = False) -> DataFrame:
     return valid_edge_events(edge_events(t) if with_text else edge_facts(t), onboarding(t))
 
 
-def live_edges(t: Tables) -> DataFrame:
-    return live_graph(t.graph_edges, valid_events(t))
-
-
 def materialized(df: DataFrame) -> DataFrame:
     """Write a frame that a job reads several times to the shared checkpoint folder and
     read it from there: its lineage is computed once and cut, so a lost executor
@@ -57,6 +53,29 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _shared(t: Tables, key: str, build) -> DataFrame:
+    memo = t.__dict__.setdefault("_shared", {})
+    if key not in memo:
+        memo[key] = materialized(build())
+    return memo[key]
+
+
+def shared_onboarding(t: Tables) -> DataFrame:
+    """Onboarding times, materialised once per job (several branches read them)."""
+    return _shared(t, "onboarding", lambda: onboarding(t))
+
+
+def shared_valid_events(t: Tables) -> DataFrame:
+    """Accepted edge events without text, materialised once per job.  Jobs that read
+    them in several branches (the live graph reads them twice) then decode and
+    validate the log once instead of once per branch."""
+    return _shared(t, "valid", lambda: valid_edge_events(edge_facts(t), shared_onboarding(t)))
+
+
+def live_edges(t: Tables) -> DataFrame:
+    return live_graph(t.graph_edges, shared_valid_events(t))
+
+
 def live_edges_materialized(t: Tables) -> DataFrame:
     """The live graph, computed once for jobs that traverse it several times."""
     return materialized(live_edges(t))

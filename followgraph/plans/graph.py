@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from followgraph.operators import graph as G
 from followgraph.operators.users import active_user_ids, enrich_users, new_user_nodes
-from followgraph.plans.common import live_edges, tables, user_events, valid_events
+from followgraph.plans.common import live_edges, shared_valid_events, tables, user_events, valid_events
 from followgraph.session import run_dir
 from followgraph.sources.store import write_batch
 
@@ -49,7 +49,7 @@ def admit_new_follows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def admit_unfollows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted unfollows, flagged by whether they remove a stored follow."""
     t = tables(spark, tables_dir)
-    unfollows = valid_events(t).where(F.col("op") == F.lit("unfollow"))
+    unfollows = shared_valid_events(t).where(F.col("op") == F.lit("unfollow"))
     return G.admit_unfollows(unfollows, t.graph_edges)
 
 
