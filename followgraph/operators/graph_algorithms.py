@@ -28,7 +28,7 @@ def _vertices(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_iter: int = 1000,
-             checkpoint_every: int = 5) -> DataFrame:
+             checkpoint_every: int = 1, check_every: int = 1) -> DataFrame:
     """PageRank of every user in ``edges`` (``user1`` links to ``user2``).
 
     The score is the fixed point of ``score(v) = (1-d)/N + d * (sum over u->v of
@@ -38,9 +38,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_ite
     link matrix without dangling rows), so the iteration needs no global sum per round:
     ``y`` is iterated with joins and aggregates only and normalised once at the end.
     Each round is kept on the executors (memory, spilling to disk) and every
-    ``checkpoint_every`` rounds written to the checkpoint folder, which cuts the lineage;
-    the loop stops once the largest change of any value, relative to that value, is
-    below ``tol``, leaving an error of the order of ``tol``.  Columns: ``userId, score``.
+    ``checkpoint_every`` rounds written to the checkpoint folder, which cuts the lineage.
+    Every ``check_every`` rounds the largest change of any value in the last round,
+    relative to that value, is compared with ``tol``; the loop stops below it, leaving
+    an error of the order of ``tol``.  Columns: ``userId, score``.
     """
     spark = edges.sparkSession
     work_dir(spark)
@@ -68,10 +69,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_ite
         else:
             step = step.persist(StorageLevel.MEMORY_AND_DISK)
             cached.append(step)
-        delta = step.agg(F.max(F.abs(F.col("y") - F.col("_prev")) / F.col("y"))).first()[0]
         y = step.select("userId", "y")
-        if delta is not None and delta < tol:
-            break
+        if (i + 1) % check_every == 0:
+            delta = step.agg(F.max(F.abs(F.col("y") - F.col("_prev")) / F.col("y"))).first()[0]
+            if delta is not None and delta < tol:
+                break
     total = y.agg(F.sum("y")).first()[0]
     return y.select("userId", (F.col("y") / F.lit(total)).alias("score"))
 
