@@ -72,7 +72,7 @@ def run_signup_onboarding(spark: SparkSession, requests: DataFrame, nodes: DataF
     known = nodes.select("userId").unionByName(active.current(before=batch_id))
     events = U.signup_events(requests, known, accounts, cities).persist()
     try:
-        publish_topic(events.select("value"), topic_dst, topic=topic, fmt=fmt)
+        publish_topic(events.select("value"), topic_dst, topic=topic, fmt=fmt, batch_id=batch_id)
         active.write(events.select("userId"), batch_id)
         return events
     finally:

@@ -81,14 +81,20 @@ def payload_text(value: Column | str = "value") -> Column:
     return c.cast("string")
 
 
+#: Rows per task and write that an envelope-folder offset can number (2^31).
+_ROW_BITS = 31
+
+
 def publish_topic(messages: DataFrame, dst: str, topic: Column | str | None = None,
-                  fmt: str = "parquet", options: dict | None = None) -> None:
+                  fmt: str = "parquet", options: dict | None = None, batch_id: int | None = None) -> None:
     """Publish keyless string messages.
 
     ``messages`` has a ``value`` text column and, unless ``topic`` is given, a
-    ``topic`` column.  With Kafka the broker assigns partitions and offsets; with an
-    envelope folder each write appends files whose rows carry the task's partition
-    id and a position unique within that write, plus the write time.
+    ``topic`` column.  With Kafka the broker assigns partitions and offsets.  With an
+    envelope folder each write appends files; a row's partition is its task's id and its
+    offset is ``batch_id * 2^31 + row number within the task``, so writes with distinct
+    batch ids (a stream's micro-batch ids) never reuse a log position.  Without a
+    ``batch_id`` the write time in seconds takes its place.
     """
     topic_col = F.col("topic") if topic is None else (F.lit(topic) if isinstance(topic, str) else topic)
     out = messages.select(F.lit(None).cast("binary").alias("key"),
@@ -100,10 +106,12 @@ def publish_topic(messages: DataFrame, dst: str, topic: Column | str | None = No
             writer = writer.option(k, v)
         writer.save()
         return
+    base = F.lit(int(batch_id)).cast("long") if batch_id is not None else F.unix_seconds(F.current_timestamp())
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     envelope = out.select(
         "key", "value", "topic",
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.shiftleft(base, _ROW_BITS) + row_in_task).alias("offset"),
         F.current_timestamp().alias("timestamp"),
     )
     envelope.write.mode("append").parquet(dst)

@@ -83,3 +83,15 @@ def test_stored_counters(spark):
     ])
     got = {r.userId: (r.followers, r.followings) for r in stored_counters(h).collect()}
     assert got == {1: (5, 2), 2: (7, 0), 3: (-4, 0), 6: (0, 0)}
+
+
+def test_published_positions_unique_across_writes(spark, tmp_path):
+    from followgraph.sources.topics import publish_topic
+    msgs = spark.createDataFrame([(f"{i}|{i + 1}|{i}",) for i in range(50)], "value string").repartition(3)
+    dst = str(tmp_path / "topic")
+    publish_topic(msgs, dst, topic="user-follow", batch_id=0)
+    publish_topic(msgs, dst, topic="user-follow", batch_id=1)
+    log = spark.read.parquet(dst)
+    assert log.count() == 100
+    assert log.select("topic", "partition", "offset").distinct().count() == 100
+    assert decode_edge_events(log).count() == 100
