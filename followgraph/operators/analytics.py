@@ -192,3 +192,30 @@ def signup_funnel(requests: DataFrame, admitted: DataFrame, profiles: DataFrame)
         "day", "requests", "users",
         F.coalesce("admitted", F.lit(0)).cast("long").alias("admitted"),
         F.coalesce("profile_hits", F.lit(0)).cast("long").alias("profile_hits"))
+
+
+def reciprocity_by_state(edges: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per (state of follower, state of followee): live edges, how many of them are
+    returned (the reverse edge is live too) and that share.  Only users with a known
+    state count.  Columns: ``from_state, to_state, edges, returned, reciprocity``."""
+    back = edges.select(F.col("user2").alias("user1"), F.col("user1").alias("user2"), F.lit(True).alias("_back"))
+    flagged = edges.select("user1", "user2").join(back, ["user1", "user2"], "left")
+    states = profiles.where(F.col("state").isNotNull()).select(F.col("id").alias("_uid"), "state")
+    s1 = states.select(F.col("_uid").alias("user1"), F.col("state").alias("from_state"))
+    s2 = states.select(F.col("_uid").alias("user2"), F.col("state").alias("to_state"))
+    agg = flagged.join(s1, "user1").join(s2, "user2").groupBy("from_state", "to_state").agg(
+        F.count(F.lit(1)).alias("edges"), F.count_if(F.col("_back").isNotNull()).cast("long").alias("returned"))
+    return agg.withColumn("reciprocity", (F.col("returned") / F.col("edges")).cast("double"))
+
+
+def dormant_users(users: DataFrame, events: DataFrame, as_of_ts: int, idle_days: int = 7) -> DataFrame:
+    """Onboarded users (``userId, onboarded_ts`` with a known time) who made no accepted
+    follow or unfollow in the ``idle_days`` before ``as_of_ts``: never active, or last
+    active earlier.  Columns: ``userId, onboarded_ts, last_active_ts, idle_ms``."""
+    last = events.groupBy(F.col("user1").alias("userId")).agg(F.max("ts").alias("last_active_ts"))
+    since = F.coalesce(F.col("last_active_ts"), F.col("onboarded_ts"))
+    cut = F.lit(int(as_of_ts)) - F.lit(int(idle_days) * 86_400_000)
+    return (users.where(F.col("onboarded_ts").isNotNull() & (F.col("onboarded_ts") <= F.lit(int(as_of_ts))))
+                 .join(last, "userId", "left")
+                 .where(since < cut)
+                 .select("userId", "onboarded_ts", "last_active_ts", (F.lit(int(as_of_ts)) - since).alias("idle_ms")))

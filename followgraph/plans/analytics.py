@@ -167,3 +167,20 @@ def follow_recommender_model(spark: SparkSession, tables_dir: str, k: int = 5, t
     rows = materialized(R.training_set(t.graph_edges, events, cutoff))
     model = R.train(rows)
     return R.recommend(model, live_graph(t.graph_edges, events), k)
+
+
+def reciprocity_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of live follows returned, between and within states."""
+    t = tables(spark, tables_dir)
+    return A.reciprocity_by_state(live_edges(t), enrich_users(t.accounts, t.cities))
+
+
+def dormant_users(spark: SparkSession, tables_dir: str, idle_days: int = 7) -> DataFrame:
+    """Onboarded users without an accepted follow or unfollow in the last ``idle_days``
+    of the history (measured up to its latest accepted event)."""
+    t = tables(spark, tables_dir)
+    events = shared_valid_events(t)
+    as_of = events.agg(F.max("ts")).first()[0]
+    if as_of is None:
+        return A.dormant_users(shared_onboarding(t).limit(0), events, 0, idle_days)
+    return A.dormant_users(shared_onboarding(t), events, as_of, idle_days)
