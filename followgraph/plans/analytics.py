@@ -15,6 +15,7 @@ from followgraph.operators.users import admit_new_users, enrich_users
 from followgraph.plans.common import (
     live_edges,
     live_edges_materialized,
+    materialized,
     shared_onboarding,
     shared_valid_events,
     tables,
