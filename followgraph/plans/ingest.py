@@ -43,7 +43,7 @@ def reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.reject_report(t.topic_log, t.graph_nodes)
 
 
-def event_time_format(spark: SparkSession, tables_dir: str, now_ms: int = 1_772_712_429_250,
+def event_time_format(spark: SparkSession, tables_dir: str, now_ms: int = 1_772_719_629_250,
                       pattern: str = "yyyy-MM-dd HH:mm:ss.SSS") -> DataFrame:
     """Edge events with missing times stamped with a fixed run time, and the time as text."""
     ev = edge_facts(tables(spark, tables_dir))
