@@ -10,18 +10,18 @@ from followgraph.operators.events import decode_edge_events
 
 from builders import edge_log, hashes, stats
 
-H1 = [(1, "follow", 1001, 1002, 10), (2, "follow", 1002, 1001, 11), (3, "follow", 1003, 1004, 12)]
+THREE_FOLLOWS = [(1, "follow", 1001, 1002, 10), (2, "follow", 1002, 1001, 11), (3, "follow", 1003, 1004, 12)]
 
 
 def test_degree_deltas_example(spark):
-    ev = decode_edge_events(edge_log(spark, H1))
+    ev = decode_edge_events(edge_log(spark, THREE_FOLLOWS))
     got = {r.userId: (r.followers, r.followings) for r in C.degree_deltas(ev).collect()}
     assert got == {1001: (1, 1), 1002: (1, 1), 1003: (0, 1), 1004: (1, 0)}
 
 
 def test_apply_follows_and_unfollows(spark):
     stored = stats(spark, [(1001, 5, 2), (1003, 0, 1), (1005, 7, 7)])
-    deltas = C.degree_deltas(decode_edge_events(edge_log(spark, H1)))
+    deltas = C.degree_deltas(decode_edge_events(edge_log(spark, THREE_FOLLOWS)))
     f = {r.userId: (r.followers, r.followings) for r in C.apply_follows(stored, deltas).collect()}
     assert f == {1001: (6, 3), 1002: (1, 1), 1003: (0, 2), 1004: (1, 0)}
     u = {r.userId: (r.followers, r.followings) for r in C.apply_unfollows(stored, deltas).collect()}

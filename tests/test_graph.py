@@ -12,20 +12,20 @@ from followgraph.operators.validity import onboarding_times, valid_edge_events
 
 from builders import edge_log, edges, nodes
 
-H3 = [(1, "follow", 1, 2, 10), (2, "follow", 1, 2, 20), (3, "unfollow", 1, 2, 30), (4, "follow", 1, 2, 40),
+EDGE_HISTORY = [(1, "follow", 1, 2, 10), (2, "follow", 1, 2, 20), (3, "unfollow", 1, 2, 30), (4, "follow", 1, 2, 40),
       (5, "follow", 1, 2, 50), (6, "unfollow", 2, 3, 60), (7, "follow", 3, 3, 70), (8, "follow", 1, 4, 80),
       (9, "follow", 2, 3, 90)]
 
 
-def h3_valid(spark):
-    ev = decode_edge_events(edge_log(spark, H3))
+def history_valid(spark):
+    ev = decode_edge_events(edge_log(spark, EDGE_HISTORY))
     nd = nodes(spark, [(1, 0), (2, 0), (3, 0), (4, 100)])
     empty = ev.sparkSession.createDataFrame([], "userId long, ts long")
     return valid_edge_events(ev, onboarding_times(nd, empty)), nd
 
 
 def test_history_case(spark):
-    valid, nd = h3_valid(spark)
+    valid, nd = history_valid(spark)
     assert sorted(r.offset for r in valid.collect()) == [1, 2, 3, 4, 5, 6, 9]
     kept = sorted(r.offset for r in G.connection_changes(valid).collect())
     assert kept == [1, 3, 4, 9]
@@ -73,7 +73,7 @@ def test_live_graph_equals_replay(spark, raw, start):
 
 
 def test_admissions_and_edge_upkeep(spark):
-    valid, nd = h3_valid(spark)
+    valid, nd = history_valid(spark)
     stored = edges(spark, [(1, 2, 5), (1, 2, 6), (3, 2, 7), (2, 1, 8)])
     follows = valid.where(F.col("op") == "follow")
     admitted = {(r.user1, r.user2): r.offset for r in G.admit_new_follows(follows, stored).collect()}
@@ -110,6 +110,6 @@ def test_graph_algorithms_small(spark):
 
 
 def test_parallel_edges_keep_repeated_follows(spark):
-    valid, _ = h3_valid(spark)
+    valid, _ = history_valid(spark)
     got = sorted(tuple(r) for r in G.live_graph(None, valid, parallel=True).collect())
     assert got == [(1, 2, 40), (1, 2, 50), (2, 3, 90)]
