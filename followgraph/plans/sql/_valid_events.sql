@@ -11,12 +11,12 @@ WITH msgs AS (
          TRY_CAST(NULLIF(regexp_extract(string_split(data, '|')[3], '^\s*(-?[0-9]+)\s*$', 1), '') AS BIGINT) AS ts
   FROM edge_txt
 ), user_txt AS (
-  SELECT topic, "timestamp" AS arrival, decode(value) AS raw FROM msgs
+  SELECT topic, "partition", "offset", "timestamp" AS arrival, decode(value) AS raw FROM msgs
   WHERE topic = 'user-signups' AND value IS NOT NULL AND decode(value) <> ''
 ), user_ok AS (
-  SELECT topic, arrival, raw FROM user_txt WHERE json_valid(raw) AND json_type(raw) = 'OBJECT'
+  SELECT topic, "partition", "offset", arrival, raw FROM user_txt WHERE json_valid(raw) AND json_type(raw) = 'OBJECT'
 ), user_ev AS (
-  SELECT topic, arrival,
+  SELECT topic, "partition", "offset", arrival,
          CASE WHEN json_type(raw, '$.userId') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(raw, '$.userId') AS BIGINT) END AS userId,
          CASE WHEN json_type(raw, '$.ts') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(raw, '$.ts') AS BIGINT) END AS ts
   FROM user_ok
