@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from followgraph.llm import packing, token_files
+from followgraph.llm import exact_dedup, packing, simhash, token_files
 from followgraph.session import run_dir
 
 
@@ -35,3 +35,15 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 4096 ids: one row for each piece."""
     pieces = packing.pack(_documents(spark, tables_dir), tokenizer_file("word_bpe_49k.json"), end_id=2)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    found = simhash.near_duplicates(spark, _documents(spark, tables_dir), shingle_words=3, max_bits=2)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each document, the one of its equals that stays."""
+    found = exact_dedup.exact_duplicates(spark, _documents(spark, tables_dir))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
