@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from followgraph.llm import exact_dedup, packing, simhash, token_files
+from followgraph.llm import exact_dedup, mixing, packing, simhash, token_files
+from followgraph.llm.workspace import saved
 from followgraph.session import run_dir
 
 
@@ -47,3 +48,17 @@ def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document, the one of its equals that stays."""
     found = exact_dedup.exact_duplicates(spark, _documents(spark, tables_dir))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 1, 2, 3, repeating."""
+    sized = saved(spark, mixing.sizes(_documents(spark, tables_dir)), "sizes")
+    taken = mixing.mix(spark, sized, rising_weights(sized), max_repeats=3)
+    return (taken.groupBy("doc_id", "text_hash", "size", "source_size", "target", "row").agg(F.sum("words").alias("taken"))
+            .select("doc_id", "size", "source_size", "target", "taken"))
+
+
+def rising_weights(docs: DataFrame) -> DataFrame:
+    """Weights 1, 2, 3, repeating, for the sources in the order of their names, null last."""
+    number = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))  # one row a source
+    return docs.select("source").distinct().select("source", ((number - 1) % 3 + 1).alias("weight"))
