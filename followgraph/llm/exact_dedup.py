@@ -46,10 +46,7 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame, files_per_batch: int
     Exactly one row of each group is kept, also if ids repeat or are null.  ``docs`` read straight
     from Parquet files keep their places; others are written to the work folder first.
     """
-    try:
-        placed = docs.select("doc_id", "text", F.col(FILE).alias("file"), F.col(ROW).alias("row"))
-    except AnalysisException:
-        placed = saved(spark, docs.select("doc_id", "text"), "documents").select("doc_id", "text", F.col(FILE).alias("file"), F.col(ROW).alias("row"))
+    placed = _in_files(spark, docs, "doc_id", "text").select("doc_id", "text", F.col(FILE).alias("file"), F.col(ROW).alias("row"))
     digested = placed.select("doc_id", "file", "row", F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"), F.sha2(without_space(F.col("text")), 256).alias("digest"))
     folder = run_dir(spark, "arrivals")
     digested.write.parquet(folder)
@@ -64,6 +61,22 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame, files_per_batch: int
     return grouped
 
 
+def without_exact_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with all its columns, but one row for each text."""
+    docs = _in_files(spark, docs, *docs.columns)
+    dropped = exact_duplicates(spark, docs).where("not kept").select(F.struct("file", "row").alias("_place"))
+    return docs.select("*", F.struct(F.col(FILE).alias("file"), F.col(ROW).alias("row")).alias("_place")).join(dropped, "_place", "left_anti").drop("_place")
+
+
+def _in_files(spark: SparkSession, docs: DataFrame, *columns: str) -> DataFrame:
+    """``docs`` if its rows have a place in Parquet files, else these columns of it, written."""
+    try:
+        docs.select(FILE, ROW)
+        return docs
+    except AnalysisException:
+        return saved(spark, docs.select(*columns), "documents")
+
+
 def _run_stream(spark: SparkSession, arrivals: DataFrame) -> DataFrame:
     """Feed all arrivals to the keyed state and return its last word on each digest."""
     changes = run_dir(spark, "digest-changes")

@@ -8,13 +8,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from followgraph.llm import exact_dedup, mixing, packing, simhash, token_files
+from followgraph.llm import exact_dedup, mixing, packing, simhash, token_files, toxicity
 from followgraph.llm.workspace import saved
 from followgraph.session import run_dir
 
+#: Scores from here on count as toxic.
+TOXIC = 0.3
+
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
@@ -62,3 +65,19 @@ def rising_weights(docs: DataFrame) -> DataFrame:
     """Weights 1, 2, 3, repeating, for the sources in the order of their names, null last."""
     number = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))  # one row a source
     return docs.select("source").distinct().select("source", ((number - 1) % 3 + 1).alias("weight"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from three quarters of the labels: those of documents
+    whose id has a checksum that leaves another remainder than 2."""
+    documents = _documents(spark, tables_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    scores = toxicity.score_toxicity(spark, documents, labelled_texts(spark, documents, tables_dir, ~held_out))
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"), "evidence")
+
+
+def labelled_texts(spark: SparkSession, documents: DataFrame, tables_dir: str, condition: Column | str = "true", most: int = 12_000) -> DataFrame:
+    """At most ``most`` labelled documents, chosen by a hash of their id, with ``toxic`` and ``quality``."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(condition).dropDuplicates(["doc_id"])
+    chosen = labels.orderBy(F.xxhash64("doc_id")).limit(most)
+    return documents.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen), "doc_id")
