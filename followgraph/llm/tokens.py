@@ -8,16 +8,17 @@ the ids of the words it has met, and the library only sees new ones.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable
 
 from tokenizers import Tokenizer
 
 #: Words whose ids a worker remembers: two generations of this many, about 200 bytes each.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 700_000
 
 _SPACES = r"[\s\x85]"
 # White space beside a space: there a word's ids could depend on what stands before it.
-_UNEVEN_SPACE = re.compile(f"{_SPACES} | {_SPACES}")
+_UNEVEN_SPACE = re.compile(f" (?:{_SPACES}|(?<={_SPACES} ))")
 _SPACE_RUN = re.compile(_SPACES * 2)
 # A word and the signs behind it, which no tokenizer merges.  An apostrophe may start a suffix.
 _SIGNS_BEHIND = re.compile(r"( ?[^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
@@ -55,7 +56,7 @@ def text_encoder(path: str) -> Callable[[str | None], bytes]:
         space = split(normalize(" a"))[0][0][:-1]  # what stands for a space before a word
 
         def packed(tokens: list) -> bytes:
-            return b"".join([t.id.to_bytes(4, "little") for t in tokens])
+            return array("I", [t.id for t in tokens]).tobytes()
 
         def word_ids(word: str) -> bytes:
             bare = word[1:] if word[:1] == " " else word
@@ -72,11 +73,10 @@ def text_encoder(path: str) -> Callable[[str | None], bytes]:
         def encode(text: str | None) -> bytes:
             if not text:
                 return b""
-            if _UNEVEN_SPACE.search(text) or reserved.search(text):
+            if _UNEVEN_SPACE.search(text) or reserved.search(text) or "\0" in text:
                 ids = tokenizer.encode(text, add_special_tokens=False).ids
-                return b"".join([i.to_bytes(4, "little") for i in ids])
-            first, *rest = text.split(" ")
-            return words[first] + b"".join([words[" " + word] for word in rest])
+                return array("I", ids).tobytes()
+            return b"".join(map(words.__getitem__, text.replace(" ", "\0 ").split("\0")))
 
         _encoders[path] = encode
     return _encoders[path]
