@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from followgraph.llm import exact_dedup, mixing, packing, simhash, token_files, toxicity
+from followgraph.llm import exact_dedup, mixing, neighbours, packing, simhash, surrogates, token_files, toxicity
 from followgraph.llm.workspace import saved
 from followgraph.session import run_dir
 
@@ -81,3 +81,19 @@ def labelled_texts(spark: SparkSession, documents: DataFrame, tables_dir: str, c
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(condition).dropDuplicates(["doc_id"])
     chosen = labels.orderBy(F.xxhash64("doc_id")).limit(most)
     return documents.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen), "doc_id")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth vector."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return neighbours.nearest_neighbours(spark, vectors, vectors.where("vec_id % 20 = 0"), neighbours=20)
+
+
+def personal_data_replaced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with surrogates in place of personal data.
+
+    The environment variable ``SURROGATE_KEY`` holds the secret; without it surrogates can be
+    recomputed by anybody.
+    """
+    documents = surrogates.replace_personal_data(spark, _documents(spark, tables_dir), os.environ.get("SURROGATE_KEY", ""))
+    return documents.select("doc_id", "text", "n_replaced")
