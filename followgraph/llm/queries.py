@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from followgraph.llm import exact_dedup, mixing, neighbours, packing, simhash, surrogates, token_files, toxicity
+from followgraph.llm import exact_dedup, mixing, neighbours, packing, quality, simhash, surrogates, token_files, toxicity
 from followgraph.llm.workspace import saved
 from followgraph.session import run_dir
 
@@ -97,3 +97,9 @@ def personal_data_replaced(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     documents = surrogates.replace_personal_data(spark, _documents(spark, tables_dir), os.environ.get("SURROGATE_KEY", ""))
     return documents.select("doc_id", "text", "n_replaced")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, and whether it is good enough to train on."""
+    scores = quality.score_quality(spark, _documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    return scores.withColumn("kept", F.col("score") >= 0.5)
