@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from followgraph.llm import exact_dedup, mixing, neighbours, packing, quality, simhash, surrogates, token_files, toxicity
+from followgraph.llm import exact_dedup, mixing, neighbours, packing, quality, repeats, simhash, surrogates, token_files, toxicity
 from followgraph.llm.workspace import saved
 from followgraph.session import run_dir
 
@@ -103,3 +103,9 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, and whether it is good enough to train on."""
     scores = quality.score_quality(spark, _documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet"))
     return scores.withColumn("kept", F.col("score") >= 0.5)
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without passages of 400 bytes or more that occur elsewhere too."""
+    cut = repeats.remove_repeats(spark, _documents(spark, tables_dir), length=400)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
