@@ -34,7 +34,8 @@ class Index:
     idf: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
-    postings: dict[int, tuple[np.ndarray, np.ndarray]]
+    #: By term and block: examples and the term's weight in them.
+    postings: dict[tuple[int, int], list[tuple[int, float]]]
     neighbours: int
     block_max: np.ndarray = field(init=False)
     #: Share of toxic examples among those without any term.
@@ -45,28 +46,25 @@ class Index:
 
     def __post_init__(self) -> None:
         self.block_max = np.zeros((len(self.idf), -(-len(self.ids) // BLOCK)))
-        for term, (examples, weights) in self.postings.items():
-            np.maximum.at(self.block_max[term], examples // BLOCK, weights)
+        for place, entries in self.postings.items():
+            self.block_max[place] = max(weight for _, weight in entries)
 
     def nearest(self, terms: list[int], counts: list[int], leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the nearest examples, nearest first; ties to the earlier one."""
         weights = unit(terms, counts, self.idf)
         bounds = weights @ self.block_max[terms]
-        found, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(found) == self.neighbours and bounds[block] < cosines[-1]:
+        terms_weights = list(zip(terms, weights.tolist()))
+        best: list[tuple[float, int]] = []
+        for block in np.argsort(-bounds, kind="stable").tolist():
+            if bounds[block] <= 0 or len(best) == self.neighbours and bounds[block] < -best[-1][0]:
                 break
-            sums = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                examples, theirs = self.postings.get(term, (found[:0], cosines[:0]))
-                a, b = np.searchsorted(examples, (block * BLOCK, (block + 1) * BLOCK))
-                sums[examples[a:b] - block * BLOCK] += weight * theirs[a:b]
-            here = np.flatnonzero(sums)
-            here = here[here + block * BLOCK != leave_out]
-            found, cosines = np.append(found, here + block * BLOCK), np.append(cosines, sums[here])
-            best = np.lexsort((found, -cosines))[:self.neighbours]
-            found, cosines = found[best], cosines[best]
-        return found, cosines
+            sums: dict[int, float] = {}
+            for term, weight in terms_weights:
+                for example, theirs in self.postings.get((term, block), ()):
+                    sums[example] = sums.get(example, 0.0) + weight * theirs
+            sums.pop(leave_out, None)
+            best = sorted(best + [(-cosine, example) for example, cosine in sums.items()])[:self.neighbours]
+        return np.array([example for _, example in best], np.int64), np.array([-cosine for cosine, _ in best])
 
     def vote(self, found: np.ndarray, cosines: np.ndarray) -> float:
         """Share of toxic neighbours, each weighing the less the farther it is."""
@@ -131,12 +129,12 @@ def fit(examples: DataFrame, idf: np.ndarray, neighbours: int) -> Index:
     rows = sorted((r for r in examples.collect()), key=lambda r: (r.doc_id, r.toxic))
     empty = [r.toxic for r in rows if not r.terms]
     rows = [r for r in rows if r.terms]
-    postings: dict[int, list[tuple[int, float]]] = {}
+    postings: dict[tuple[int, int], list[tuple[int, float]]] = {}
     for n, r in enumerate(rows):
-        for term, weight in zip(r.terms, unit(r.terms, r.counts, idf)):
-            postings.setdefault(term, []).append((n, weight))
+        for term, weight in zip(r.terms, unit(r.terms, r.counts, idf).tolist()):
+            postings.setdefault((term, n // BLOCK), []).append((n, weight))
     index = Index(idf, np.array([r.doc_id for r in rows], np.int64), np.array([r.toxic for r in rows], np.float64),
-                  {t: (np.array([n for n, _ in p], np.int64), np.array([w for _, w in p])) for t, p in postings.items()}, neighbours)
+                  postings, neighbours)
     index.without_terms = (sum(empty) + 0.1) / (len(empty) + 2)
     if rows:
         votes = np.array([index.vote(*index.nearest(r.terms, r.counts, leave_out=n)) for n, r in enumerate(rows)])
