@@ -15,6 +15,7 @@ from __future__ import annotations
 import argparse
 
 from followgraph.plans import counters, graph, ingest, messages, streams, users
+from followgraph.plans.common import materialized, onboarding, tables
 from followgraph.schemas import FOLLOW_TOPIC, SIGNUP_TOPIC, UNFOLLOW_TOPIC
 from followgraph.session import build_session
 
@@ -65,12 +66,14 @@ def main(argv: list[str] | None = None) -> None:
     topics_src = args.topics or f"{args.tables.rstrip('/')}/topic_log.parquet"
     if args.job in CONSUMERS:
         topics, mode = CONSUMERS[args.job]
+        # a consumer that does not read signups itself takes onboarding times from the whole signup topic
+        known = None if SIGNUP_TOPIC in topics else materialized(onboarding(tables(spark, args.tables)))
         streams.run_consumer(spark, topics_src, args.tables, args.out, topics, mode, checkpoint=args.checkpoint,
-                             trigger=trigger, fmt=args.format)
+                             trigger=trigger, fmt=args.format, static_onboarding=known)
     elif args.job == "live-follower-trends":
-        streams.run_live_follower_trends(spark, topics_src, args.out, "append", trigger, args.format)
+        streams.run_live_follower_trends(spark, topics_src, args.out, trigger, args.format)
     elif args.job == "topic-throughput":
-        streams.run_topic_throughput(spark, topics_src, args.out, "append", trigger, args.format)
+        streams.run_topic_throughput(spark, topics_src, args.out, trigger, args.format)
     else:
         streams.run_signup_stream(spark, f"{args.tables.rstrip('/')}/signup_requests.parquet", args.tables,
                                   args.out, topics_src, trigger, args.format)

@@ -37,8 +37,16 @@ _JSON_KIND = {
 
 
 def parsed_json(text: Column | str) -> Column:
-    """The payload parsed once into a variant (null when it is not valid JSON)."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    """The payload parsed into a variant; null unless the whole text is one JSON value.
+
+    The parser ignores what follows a complete value.  Nothing can follow the value and
+    still leave it both the only element of a list and the only field of an object.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    element = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
+    alone = F.variant_get(element, "$[1]", "variant").isNull() & field.isNotNull()
+    return F.when(alone, F.variant_get(element, "$[0]", "variant"))
 
 
 def json_user_fields(text: Column | str, doc: Column | str | None = None) -> list[Column]:
@@ -54,11 +62,7 @@ def json_user_fields(text: Column | str, doc: Column | str | None = None) -> lis
     """
     t = F.col(text) if isinstance(text, str) else text
     doc = parsed_json(t) if doc is None else (F.col(doc) if isinstance(doc, str) else doc)
-    trimmed = F.trim(t)
-    whole_object = (
-        F.startswith(trimmed, F.lit("{")) & F.endswith(trimmed, F.lit("}"))
-        & F.startswith(F.schema_of_variant(doc), F.lit("OBJECT"))
-    )
+    whole_object = F.startswith(F.schema_of_variant(doc), F.lit("OBJECT"))
     cols = []
     for name, dtype in USER_EVENT_FIELDS:
         path = f"$.{name}"

@@ -17,9 +17,10 @@ from followgraph.plans.users import run_signup_onboarding
 from followgraph.schemas import FOLLOW_TOPIC, SIGNUP_TOPIC, UNFOLLOW_TOPIC
 from followgraph.session import run_dir
 from followgraph.sources.client import JsonLinesClientFactory, write_with_client as deliver
+from followgraph.sources.topics import file_source
 from followgraph.streaming import live as L
 from followgraph.streaming.consumer import EventConsumer
-from followgraph.streaming.runner import DEFAULT_DEDUPE_DELAY, run_to_end, start_foreach_batch, topic_stream
+from followgraph.streaming.runner import run_to_end, start_foreach_batch, topic_stream
 
 ALL_TOPICS = (SIGNUP_TOPIC, FOLLOW_TOPIC, UNFOLLOW_TOPIC)
 
@@ -27,8 +28,7 @@ ALL_TOPICS = (SIGNUP_TOPIC, FOLLOW_TOPIC, UNFOLLOW_TOPIC)
 def run_consumer(spark: SparkSession, topic_src: str, tables_dir: str, root: str, topics: tuple[str, ...],
                  counter_mode: str = "walk", checkpoint: str | None = None, trigger: dict | None = None,
                  fmt: str = "parquet", static_onboarding: DataFrame | None = None,
-                 max_files_per_trigger: int | None = None, show_counters: bool = False,
-                 dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY) -> EventConsumer:
+                 max_files_per_trigger: int | None = None, show_counters: bool = False) -> EventConsumer:
     """Entry point of a consumer: stream ``topics`` from ``topic_src`` into the node,
     counter, edge, archive and rejects tables under ``root``, starting from the stores
     in ``tables_dir``; checkpoint at ``checkpoint`` (default ``root/_checkpoint``).
@@ -36,8 +36,7 @@ def run_consumer(spark: SparkSession, topic_src: str, tables_dir: str, root: str
     t = tables(spark, tables_dir)
     consumer = EventConsumer(spark, root, t.graph_nodes, t.graph_edges, t.counter_hashes, topics,
                              counter_mode, static_onboarding, show_counters)
-    stream = topic_stream(spark, topic_src, topics, fmt=fmt, max_files_per_trigger=max_files_per_trigger,
-                          dedupe_delay=dedupe_delay)
+    stream = topic_stream(spark, topic_src, topics, fmt=fmt, max_files_per_trigger=max_files_per_trigger)
     query = start_foreach_batch(stream, consumer, checkpoint or f"{root}/_checkpoint", trigger)
     if trigger is None:
         run_to_end(query)
@@ -111,9 +110,7 @@ def run_signup_stream(spark: SparkSession, requests_src: str, tables_dir: str, r
     tables and published on the signup topic (``users.run_signup_onboarding``)."""
     t = tables(spark, tables_dir)
     schema = t.signup_requests.schema
-    requests = spark.readStream.schema(schema)
-    requests = requests.option("pathGlobFilter", "signup_requests.parquet").parquet(tables_dir) \
-        if requests_src == t.path("signup_requests") else requests.parquet(requests_src)
+    requests = file_source(spark, spark.readStream.schema(schema), requests_src)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
@@ -137,13 +134,13 @@ SESSIONS = T.StructType([T.StructField("user1", T.LongType()), T.StructField("se
                          T.StructField("follows", T.LongType())])
 
 
-def run_live_follower_trends(spark: SparkSession, topic_src: str, root: str, output_mode: str = "append",
+def run_live_follower_trends(spark: SparkSession, topic_src: str, root: str,
                              trigger: dict | None = None, fmt: str = "parquet") -> L.KeyedSink:
     """Entry point of the live trend panel: hourly follow/unfollow counts per followed
-    user, written once each hour is final (``append``) or kept current (``update``)."""
-    stream = topic_stream(spark, topic_src, (FOLLOW_TOPIC, UNFOLLOW_TOPIC), fmt=fmt, dedupe_delay=None)
+    user, kept current after every micro-batch."""
+    stream = topic_stream(spark, topic_src, (FOLLOW_TOPIC, UNFOLLOW_TOPIC), fmt=fmt)
     sink = L.KeyedSink(spark, f"{root}/trends", ["user2", "window_start"], LIVE_TRENDS)
-    q = start_foreach_batch(L.hourly_follow_counts(stream), sink, f"{root}/_checkpoint", trigger, output_mode)
+    q = start_foreach_batch(L.hourly_follow_counts(stream), sink, f"{root}/_checkpoint", trigger, "update")
     if trigger is None:
         run_to_end(q)
     return sink
@@ -152,15 +149,15 @@ def run_live_follower_trends(spark: SparkSession, topic_src: str, root: str, out
 def live_follower_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly follow and unfollow counts per followed user over the whole stream."""
     t = tables(spark, tables_dir)
-    return run_live_follower_trends(spark, t.path("topic_log"), run_dir(spark, "live-trends"), "update").result()
+    return run_live_follower_trends(spark, t.path("topic_log"), run_dir(spark, "live-trends")).result()
 
 
-def run_topic_throughput(spark: SparkSession, topic_src: str, root: str, output_mode: str = "append",
+def run_topic_throughput(spark: SparkSession, topic_src: str, root: str,
                          trigger: dict | None = None, fmt: str = "parquet") -> L.KeyedSink:
     """Entry point of the load panel: messages and bytes per topic and minute."""
-    stream = topic_stream(spark, topic_src, ALL_TOPICS, fmt=fmt, dedupe_delay=None)
+    stream = topic_stream(spark, topic_src, ALL_TOPICS, fmt=fmt)
     sink = L.KeyedSink(spark, f"{root}/throughput", ["topic", "minute_start"], THROUGHPUT)
-    q = start_foreach_batch(L.minute_throughput(stream), sink, f"{root}/_checkpoint", trigger, output_mode)
+    q = start_foreach_batch(L.minute_throughput(stream), sink, f"{root}/_checkpoint", trigger, "update")
     if trigger is None:
         run_to_end(q)
     return sink
@@ -169,7 +166,7 @@ def run_topic_throughput(spark: SparkSession, topic_src: str, root: str, output_
 def topic_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages, bytes and blank messages per topic and minute over the whole stream."""
     t = tables(spark, tables_dir)
-    return run_topic_throughput(spark, t.path("topic_log"), run_dir(spark, "throughput"), "update").result()
+    return run_topic_throughput(spark, t.path("topic_log"), run_dir(spark, "throughput")).result()
 
 
 def follow_activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,8 +180,9 @@ def follow_activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sink.result()
 
 
-def signup_envelope_debug(spark: SparkSession, tables_dir: str, show_rows: int = 0) -> DataFrame:
-    """Every signup message with its envelope fields; decoded events are archived."""
+def signup_envelope_debug(spark: SparkSession, tables_dir: str, show_rows: int = 20) -> DataFrame:
+    """Every signup message with its envelope fields, each micro-batch printed; decoded
+    events are archived."""
     t = tables(spark, tables_dir)
     root = run_dir(spark, "signup-debug")
     sink = L.EnvelopeDebugSink(spark, root, show_rows)

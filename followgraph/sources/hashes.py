@@ -50,3 +50,14 @@ def counters_as_hashes(stats: DataFrame, prefix: str = COUNTER_PREFIX) -> DataFr
             F.lit("followings"), F.col("followings").cast("string"),
         ).alias("fields"),
     )
+
+
+def with_fields_set(hashes: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The store ``hashes`` after setting the fields of ``fresh`` (both ``key, fields``).
+
+    As in a key/value store, a write sets single fields: others of the same key stay.
+    """
+    new = fresh.select(F.col("key"), F.col("fields").alias("_new"))
+    kept = F.map_filter("fields", lambda name, value: ~F.array_contains(F.map_keys("_new"), name))
+    merged = F.when(F.col("_new").isNull(), F.col("fields")).otherwise(F.map_concat(F.coalesce(kept, F.map_filter("_new", lambda name, value: F.lit(False))), "_new"))
+    return hashes.join(new, "key", "full_outer").select("key", merged.alias("fields"))

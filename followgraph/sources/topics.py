@@ -16,13 +16,19 @@ from pyspark.sql import functions as F
 from followgraph.schemas import ENVELOPE
 
 
-def _file_source(reader, path: str):
-    """Point a (stream) reader at a Parquet file or folder.
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path on any file system that Spark reads is a folder."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
+def file_source(spark: SparkSession, reader, path: str) -> DataFrame:
+    """Point a stream reader at a Parquet file or folder.
 
     The file stream source needs a folder, so a single file is read as its folder
     restricted to that file name.
     """
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if not is_folder(spark, path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
@@ -69,7 +75,7 @@ def read_topic_stream(spark: SparkSession, src: str, topics: list[str] | None =
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         for k, v in (options or {}).items():
             reader = reader.option(k, v)
-        df = _file_source(reader, src)
+        df = file_source(spark, reader, src)
     if topics:
         df = df.where(F.col("topic").isin(*topics))
     return df

@@ -26,16 +26,14 @@ SESSION_GAP_MS = S.SESSION_GAP_MS
 def hourly_follow_counts(stream: DataFrame, lateness_ms: int = 2 * HOUR_MS) -> DataFrame:
     """Follow and unfollow counts per followed user and UTC hour of event time.
 
-    Events arriving more than ``lateness_ms`` after their time are not counted; the
-    watermark uses the same allowance, so an hour is final once it has passed.
+    Events arriving more than ``lateness_ms`` after their time are not counted.  That
+    depends on each message alone, so the counts are the same however the stream is split.
     Columns: ``user2, window_start, follows, unfollows, net``.
     """
     ev = decode_edge_events(stream, dedupe=False)
     ev = ev.where(F.col("user2").isNotNull() & F.col("ts").isNotNull()
                   & ((F.unix_millis("arrival") - F.col("ts")) <= F.lit(lateness_ms)))
     ev = ev.withColumn("event_time", F.timestamp_millis("ts"))
-    ev = ev.withWatermark("event_time", f"{lateness_ms // 1000} seconds")
-    ev = ev.dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
     agg = ev.groupBy("user2", F.window("event_time", "1 hour")).agg(
         F.count_if(F.col("op") == F.lit("follow")).cast("long").alias("follows"),
         F.count_if(F.col("op") == F.lit("unfollow")).cast("long").alias("unfollows"))
@@ -43,11 +41,10 @@ def hourly_follow_counts(stream: DataFrame, lateness_ms: int = 2 * HOUR_MS) -> D
                       (F.col("follows") - F.col("unfollows")).alias("net"))
 
 
-def minute_throughput(stream: DataFrame, lateness: str = "10 minutes") -> DataFrame:
+def minute_throughput(stream: DataFrame) -> DataFrame:
     """Messages, bytes and blank messages per topic and UTC minute of arrival.
     Columns: ``topic, minute_start, messages, bytes, blank_messages``."""
-    msgs = stream.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-    rows = msgs.select("topic", "timestamp", *throughput_columns(msgs))
+    rows = stream.select("topic", "timestamp", *throughput_columns(stream))
     agg = rows.groupBy("topic", F.window("timestamp", "1 minute")).agg(
         F.sum("_one").cast("long").alias("messages"), F.sum("_bytes").cast("long").alias("bytes"),
         F.sum("_blank").cast("long").alias("blank_messages"))

@@ -15,31 +15,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from followgraph.sources.topics import read_topic_stream
 
-#: How long copies of one log position may arrive apart and still be recognised as one
-#: message.  Copies carry the same envelope timestamp, so this bounds the dedupe state.
-DEFAULT_DEDUPE_DELAY = "6 hours"
+#: State that a stream keeps between micro-batches lies on disk, so it may outgrow memory.
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
-def dedupe_positions(stream: DataFrame, delay: str | None = DEFAULT_DEDUPE_DELAY) -> DataFrame:
-    """Drop repeated deliveries of one log position, keeping state for ``delay``."""
-    if delay is None:
-        return stream
-    return stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+def dedupe_positions(stream: DataFrame) -> DataFrame:
+    """Drop repeated deliveries of one log position, however far apart they arrive.
+
+    No watermark: messages may reach the stream in any order, and none may be lost.
+    """
+    return stream.dropDuplicates(["topic", "partition", "offset"])
 
 
 def topic_stream(spark: SparkSession, src: str, topics: list[str] | tuple[str, ...], fmt: str = "parquet",
-                 max_files_per_trigger: int | None = None, dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY,
-                 options: dict | None = None) -> DataFrame:
-    """The envelopes of some topics as a stream, repeated deliveries removed."""
+                 max_files_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:
+    """The envelopes of some topics as a stream, repeated deliveries removed.
+
+    A broker never delivers a position twice within one query; an envelope dump may.
+    """
     stream = read_topic_stream(spark, src, list(topics), fmt=fmt, max_files_per_trigger=max_files_per_trigger,
                                options=options)
-    return dedupe_positions(stream, dedupe_delay)
+    return stream if fmt == "kafka" else dedupe_positions(stream)
 
 
 def start_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                         trigger: dict | None = None, output_mode: str = "append",
                         name: str | None = None) -> StreamingQuery:
     """Start a stream whose micro-batches go to ``handler(batch, batch_id)``."""
+    stream.sparkSession.conf.set(*STATE_STORE)
     writer = stream.writeStream.foreachBatch(handler).outputMode(output_mode)
     writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
     if name:

@@ -80,3 +80,12 @@ def test_floored_counters_batches_compose(spark):
     for part in (events[:20], events[20:45], events[45:]):
         state = spark.createDataFrame(C.floored_counters(state, mk(part)).collect(), state.schema)
     assert {r.userId: (r.followers, r.followings) for r in state.collect()} == whole
+
+
+def test_setting_hash_fields_keeps_the_others(spark):
+    from followgraph.sources.hashes import with_fields_set
+    schema = "key string, fields map<string,string>"
+    store = spark.createDataFrame([("a", {"followers": "1", "updatedAt": "9"}), ("b", {"x": "1"}), ("c", None)], schema)
+    fresh = spark.createDataFrame([("a", {"followers": "2"}), ("c", {"followers": "3"}), ("d", {"followers": "4"})], schema)
+    assert {r.key: r.fields for r in with_fields_set(store, fresh).collect()} == {
+        "a": {"updatedAt": "9", "followers": "2"}, "b": {"x": "1"}, "c": {"followers": "3"}, "d": {"followers": "4"}}

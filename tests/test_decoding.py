@@ -95,3 +95,13 @@ def test_published_positions_unique_across_writes(spark, tmp_path):
     assert log.count() == 100
     assert log.select("topic", "partition", "offset").distinct().count() == 100
     assert decode_edge_events(log).count() == 100
+
+
+def test_user_payload_must_be_one_whole_object(spark):
+    from followgraph.functions.parsing import json_user_fields
+    # made-up payloads: whole objects, then texts that only begin with one
+    whole = ['{"userId":7}', ' {"userId":7}\n', '\t{"userId":7} ']
+    others = ['{"userId":7} {"userId":8}', '{"userId":7} junk}', '{"userId":7},{"userId":8}', '{"userId":7}],[{"userId":8}',
+              '{"userId":7}}', '[{"userId":7}]', '{"userId":7', "7", "", None]
+    got = spark.createDataFrame([(t,) for t in whole + others], "text string").select(*json_user_fields("text"))
+    assert [r.userId for r in got.collect()] == [7] * len(whole) + [None] * len(others)

@@ -32,7 +32,7 @@ def split_log(spark, small):
     ordered = log.withColumn("_ms", F.unix_millis("timestamp"))
     bounds = ordered.approxQuantile("_ms", [i / SPLITS for i in range(1, SPLITS)], 0.0)
     edges = [None] + bounds + [None]
-    for i in range(SPLITS):
+    for i in reversed(range(SPLITS)):  # the newest messages first: no order of arrival may matter
         part = ordered
         if edges[i] is not None:
             part = part.where(F.col("_ms") > F.lit(edges[i]))
@@ -45,8 +45,7 @@ def split_log(spark, small):
 def consume(spark, small, split_log, topics, mode, onboarding=True, root=None):
     t = common.tables(spark, small)
     return streams.run_consumer(spark, split_log, small, root or tempfile.mkdtemp(prefix="consumer-"), topics, mode,
-                                static_onboarding=common.onboarding(t) if onboarding else None,
-                                max_files_per_trigger=1, dedupe_delay="3650 days")
+                                static_onboarding=common.onboarding(t) if onboarding else None, max_files_per_trigger=1)
 
 
 def test_follow_stream_equals_batch(spark, small, split_log):
@@ -114,8 +113,7 @@ def test_sessions_stream_equal_batch(spark, small, split_log):
     t = common.tables(spark, small)
     expected = follow_activity_sessions(common.valid_events(t))
     root = tempfile.mkdtemp(prefix="sessions-")
-    stream = topic_stream(spark, split_log, (FOLLOW_TOPIC, UNFOLLOW_TOPIC), max_files_per_trigger=1,
-                          dedupe_delay="3650 days")
+    stream = topic_stream(spark, split_log, (FOLLOW_TOPIC, UNFOLLOW_TOPIC), max_files_per_trigger=1)
     sink = L.SessionSink(spark, f"{root}/sessions", streams.SESSIONS)
     run_to_end(start_foreach_batch(L.accepted_edge_events(stream, common.onboarding(t)), sink, f"{root}/_ck"))
     assert rows_of(sink.result()) == rows_of(expected)
@@ -138,3 +136,16 @@ def test_consumer_metrics_and_signup_stream(spark, small, split_log):
     # running again on the same checkpoint publishes nothing more
     streams.run_signup_stream(spark, t.path("signup_requests"), small, root, topic_dir)
     assert spark.read.parquet(topic_dir).count() == messages
+
+
+def test_live_panels_do_not_depend_on_the_split(spark, small, split_log):
+    for run, whole in ((streams.run_live_follower_trends, streams.live_follower_trends), (streams.run_topic_throughput, streams.topic_throughput)):
+        assert rows_of(run(spark, split_log, tempfile.mkdtemp(prefix="panel-")).result()) == rows_of(whole(spark, small))
+
+
+def test_stream_reads_files_and_folders_by_path_and_uri(spark, small, split_log):
+    from followgraph.sources.topics import read_topic_stream
+    expected = spark.read.parquet(f"{small}/topic_log.parquet").count()
+    for n, src in enumerate((f"{small}/topic_log.parquet", f"file://{small}/topic_log.parquet", split_log, f"file://{split_log}")):
+        read_topic_stream(spark, src).select("topic").writeStream.format("memory").queryName(f"read_{n}").trigger(availableNow=True).start().awaitTermination()
+        assert spark.table(f"read_{n}").count() == expected
