@@ -11,8 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from followgraph.llm.workspace import saved
-from followgraph.session import run_dir
+from followgraph.llm.workspace import passing_folders, saved
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -48,15 +47,15 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame, files_per_batch: int
     """
     placed = _in_files(spark, docs, "doc_id", "text").select("doc_id", "text", F.col(FILE).alias("file"), F.col(ROW).alias("row"))
     digested = placed.select("doc_id", "file", "row", F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"), F.sha2(without_space(F.col("text")), 256).alias("digest"))
-    folder = run_dir(spark, "arrivals")
-    digested.write.parquet(folder)
-
-    seen = _run_stream(spark, spark.readStream.schema(digested.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder))
-    arrivals = spark.read.schema(digested.schema).parquet(folder)
-    grouped = arrivals.join(seen, "digest").select(
-        "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
-        ((F.col("file") == F.col("keep.file")) & (F.col("row") == F.col("keep.row"))).alias("kept"), "digest", "file", "row")
-    grouped = saved(spark, grouped, "text-groups")
+    with passing_folders(spark) as new_folder:
+        folder = new_folder("arrivals")
+        digested.write.parquet(folder)
+        stream = spark.readStream.schema(digested.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+        seen = _run_stream(spark, stream, new_folder("digest-state"), new_folder("digest-changes"))
+        grouped = spark.read.schema(digested.schema).parquet(folder).join(seen, "digest").select(
+            "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
+            ((F.col("file") == F.col("keep.file")) & (F.col("row") == F.col("keep.row"))).alias("kept"), "digest", "file", "row")
+        grouped = saved(spark, grouped, "text-groups")
     _compare_bytes(placed, grouped)
     return grouped
 
@@ -77,14 +76,13 @@ def _in_files(spark: SparkSession, docs: DataFrame, *columns: str) -> DataFrame:
         return saved(spark, docs.select(*columns), "documents")
 
 
-def _run_stream(spark: SparkSession, arrivals: DataFrame) -> DataFrame:
+def _run_stream(spark: SparkSession, arrivals: DataFrame, state: str, changes: str) -> DataFrame:
     """Feed all arrivals to the keyed state and return its last word on each digest."""
-    changes = run_dir(spark, "digest-changes")
     provider = spark.conf.get(_STATE_STORE)
     spark.conf.set(_STATE_STORE, _ON_DISK)
     try:
         query = (keepers(arrivals).writeStream.outputMode("update").trigger(availableNow=True)
-                 .option("checkpointLocation", run_dir(spark, "digest-state"))
+                 .option("checkpointLocation", state)
                  .foreachBatch(lambda batch, n: batch.write.mode("overwrite").parquet(f"{changes}/batch={n}")).start())
     finally:
         spark.conf.set(_STATE_STORE, provider)

@@ -8,6 +8,9 @@ owner clears it after the run.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from followgraph.session import run_dir
@@ -18,3 +21,23 @@ def saved(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = run_dir(spark, name)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def passing_folders(spark: SparkSession) -> Iterator[Callable[[str], str]]:
+    """Names new folders below the work folder, and removes them at the end.
+
+    For tables that nothing lazily evaluated still reads by then.
+    """
+    made: list[str] = []
+
+    def new(name: str) -> str:
+        made.append(run_dir(spark, name))
+        return made[-1]
+
+    try:
+        yield new
+    finally:
+        for folder in made:
+            place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
