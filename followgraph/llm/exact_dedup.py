@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from followgraph.llm.workspace import passing_folders, saved
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: The state lies on disk, without the 4 MB that each partition's store would otherwise reserve.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 #: Bits of the filter that picks the documents to compare: 16 MB, whatever the corpus.
 _FILTER_BITS = 1 << 27
 
@@ -78,14 +81,16 @@ def _in_files(spark: SparkSession, docs: DataFrame, *columns: str) -> DataFrame:
 
 def _run_stream(spark: SparkSession, arrivals: DataFrame, state: str, changes: str) -> DataFrame:
     """Feed all arrivals to the keyed state and return its last word on each digest."""
-    provider = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ON_DISK)
+    before = {name: spark.conf.get(name, None) for name in _STATE_SETTINGS}
+    for name, value in _STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         query = (keepers(arrivals).writeStream.outputMode("update").trigger(availableNow=True)
                  .option("checkpointLocation", state)
                  .foreachBatch(lambda batch, n: batch.write.mode("overwrite").parquet(f"{changes}/batch={n}")).start())
     finally:
-        spark.conf.set(_STATE_STORE, provider)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     query.awaitTermination()
     schema = "digest string, group_size long, keep struct<shortness: int, no_id: boolean, doc_id: long, file: string, row: long>, batch long"
     if query.lastProgress is None:
