@@ -8,6 +8,8 @@ numbers (a convergence measure, a total) travel to the driver.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,16 @@ def _undirected_simple(edges: DataFrame) -> DataFrame:
                  .distinct())
 
 
+def _kept_by_source(links: DataFrame) -> DataFrame:
+    """Links spread by ``src`` and kept so on the executors: a round that joins them on
+    ``src`` then only shuffles the other side.  What a lost executor held is dealt again
+    from the checkpoint."""
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = links.checkpoint().repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()  # adaptive plans only know how kept rows lie once they are there
+    return kept
+
+
 def _vertices(edges: DataFrame) -> DataFrame:
     return (edges.select(F.col("user1").alias("userId"))
                  .unionByName(edges.select(F.col("user2").alias("userId"))).distinct())
@@ -41,14 +53,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_ite
     ``checkpoint_every`` rounds written to the checkpoint folder, which cuts the lineage.
     Every ``check_every`` rounds the largest change of any value in the last round,
     relative to that value, is compared with ``tol``; the loop stops below it, leaving
-    an error of the order of ``tol``.  Columns: ``userId, score``.
+    an error of the order of ``tol``.  Scores that have not settled after ``max_iter`` rounds
+    raise an error.  Columns: ``userId, score``.
     """
     spark = edges.sparkSession
     work_dir(spark)
     e = edges.select("user1", "user2").distinct()
     outdeg = e.groupBy("user1").agg(F.count(F.lit(1)).alias("_out"))
-    links = e.join(outdeg, "user1").select(F.col("user1").alias("src"), F.col("user2").alias("dst"),
-                                            (F.lit(damping) / F.col("_out")).alias("w")).checkpoint()
+    links = _kept_by_source(e.join(outdeg, "user1").select(
+        F.col("user1").alias("src"), F.col("user2").alias("dst"), (F.lit(damping) / F.col("_out")).alias("w")))
     verts = _vertices(e).checkpoint()
     n = verts.count()
     if n == 0:
@@ -74,28 +87,31 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4, max_ite
             delta = step.agg(F.max(F.abs(F.col("y") - F.col("_prev")) / F.col("y"))).first()[0]
             if delta is not None and delta < tol:
                 break
+    else:
+        raise RuntimeError(f"PageRank did not settle to {tol} within {max_iter} rounds")
     total = y.agg(F.sum("y")).first()[0]
+    links.unpersist()
     return y.select("userId", (F.col("y") / F.lit(total)).alias("score"))
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000, rounds_per_check: int = 2) -> DataFrame:
+def connected_components(edges: DataFrame, rounds_per_check: int = 2) -> DataFrame:
     """Connected groups of users, edge direction ignored.
 
     Min-label propagation: every user starts with its own id as label and repeatedly
     takes the least label among itself and its neighbours; a shortcut step (a label
     takes its own label's label) shortens long chains.  Labels only decrease, so once a
     round changes nothing they are final: every ``rounds_per_check`` rounds the labels
-    are checkpointed and the last round is checked for changes.  The result is exact
-    whatever the number of rounds.  Columns: ``userId, community, size`` (community =
+    are checkpointed and the last round is checked for changes, for as many rounds as it
+    takes.  Columns: ``userId, community, size`` (community =
     least id of the group).
     """
     spark = edges.sparkSession
     work_dir(spark)
     und = _undirected_simple(edges)
-    both = und.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        und.select(F.col("b").alias("src"), F.col("a").alias("dst"))).checkpoint()
+    both = _kept_by_source(und.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
+        und.select(F.col("b").alias("src"), F.col("a").alias("dst"))))
     labels = _vertices(edges).select("userId", F.col("userId").alias("label")).checkpoint()
-    for _ in range(0, max_iter, rounds_per_check):
+    for _ in count():
         prev = labels
         for _ in range(rounds_per_check):
             prev = labels
@@ -109,6 +125,7 @@ def connected_components(edges: DataFrame, max_iter: int = 1000, rounds_per_chec
         labels = step.select("userId", "label")
         if step.where(F.col("label") != F.col("_old")).isEmpty():
             break
+    both.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("userId", F.col("label").alias("community"), "size")
 

@@ -20,15 +20,17 @@ DEFAULT_BUCKET_MS = 60_000
 _BUCKET = "_bucket"
 
 
-def _with_bucket(df: DataFrame, ts_col: str, bucket_ms: int) -> DataFrame:
-    return df.withColumn(_BUCKET, F.floor(F.col(ts_col) / F.lit(int(bucket_ms))).cast("long"))
+def _with_bucket(df: DataFrame, keys: list[str], ts_col: str, bucket_ms: int) -> DataFrame:
+    """Add the time bucket and spread the rows by key and bucket.  Without that shuffle, rows
+    that arrive gathered by a part of the key would stay so, and the buckets would split nothing."""
+    return df.withColumn(_BUCKET, F.floor(F.col(ts_col) / F.lit(int(bucket_ms))).cast("long")).repartition(*keys, _BUCKET)
 
 
 def with_previous_value(df: DataFrame, keys: list[str], order: list[Column], value: str, ts_col: str,
                         default: Column, out: str = "prev", bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Add ``out``: the ``value`` of the previous row of the same key in ``order``, or
     ``default`` for a key's first row.  ``order`` must start with ``ts_col``."""
-    df = _with_bucket(df, ts_col, bucket_ms)
+    df = _with_bucket(df, keys, ts_col, bucket_ms)
     w_in = Window.partitionBy(*keys, _BUCKET).orderBy(*order)
     w_all = w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     df = (df.withColumn("_prev_in", F.lag(value).over(w_in))
@@ -47,7 +49,7 @@ def running_sum_extremes(rows: DataFrame, keys: list[str], order: list[Column],
                          bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Per key: ``total`` = sum of ``delta`` and ``min_prefix`` = least running sum over
     the key's rows in ``order`` (each prefix ending at a row)."""
-    rows = _with_bucket(rows, ts_col, bucket_ms)
+    rows = _with_bucket(rows, keys, ts_col, bucket_ms)
     w_in = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_run", F.sum(delta).over(w_in))
     seg = rows.groupBy(*keys, _BUCKET).agg(F.sum(delta).alias("_seg_total"), F.min("_run").alias("_seg_min"))

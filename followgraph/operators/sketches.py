@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from followgraph.functions.timefmt import utc_day
 
 
-def approx_distinct_followers(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct followers per followed user (HyperLogLog++, relative
-    standard deviation ``rsd``; small counts are exact in its sparse form)."""
+def approx_distinct_followers(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct followers per followed user, from one HLL sketch each.
+
+    A sketch lists its first few followers and only grows into registers (16 KiB for
+    ``lg_config_k=14``, about 0.8% relative standard error) for users with many.
+    """
     follows = events.where(F.col("op") == F.lit("follow"))
     return follows.groupBy("user2").agg(
-        F.approx_count_distinct("user1", rsd).cast("double").alias("approx_followers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user1", lg_config_k)).cast("double").alias("approx_followers"))
 
 
 def daily_user_sketches(events: DataFrame, lg_config_k: int = 18) -> DataFrame:

@@ -31,13 +31,14 @@ def classify_edge_events(events: DataFrame, onboarding: DataFrame) -> DataFrame:
     of ``undecodable``, ``self``, ``not_onboarded`` that applies.
 
     The two lookups are equi-joins on the user id.  The most followed account makes the
-    ``user2`` side skewed; adaptive execution splits that partition, and turns the
-    joins into broadcasts when the onboarding table turns out small at run time.
+    ``user2`` side skewed, so that join comes first: adaptive execution may then split its
+    partitions, and the result leaves spread by ``user1``, never gathered by followed
+    account.  The joins turn into broadcasts when the onboarding table is small at run time.
     """
     o1 = onboarding.select(F.col("userId").alias("_u1"), F.col("onboarded_ts").alias("_o1"))
     o2 = onboarding.select(F.col("userId").alias("_u2"), F.col("onboarded_ts").alias("_o2"))
-    joined = (events.join(o1, events["user1"] == o1["_u1"], "left")
-                    .join(o2, events["user2"] == o2["_u2"], "left"))
+    joined = (events.join(o2, events["user2"] == o2["_u2"], "left")
+                    .join(o1, events["user1"] == o1["_u1"], "left"))
     undecodable = F.col("user1").isNull() | F.col("user2").isNull() | F.col("ts").isNull()
     onboarded = ((F.col("_o1").isNotNull() & (F.col("_o1") <= F.col("ts")))
                  & (F.col("_o2").isNotNull() & (F.col("_o2") <= F.col("ts"))))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followgraph.schemas import ENVELOPE
+from followgraph.sources.store import path_exists
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -96,11 +97,13 @@ def publish_topic(messages: DataFrame, dst: str, topic: Column | str | None = No
     """Publish keyless string messages.
 
     ``messages`` has a ``value`` text column and, unless ``topic`` is given, a
-    ``topic`` column.  With Kafka the broker assigns partitions and offsets.  With an
-    envelope folder each write appends files; a row's partition is its task's id and its
-    offset is ``batch_id * 2^31 + row number within the task``, so writes with distinct
-    batch ids (a stream's micro-batch ids) never reuse a log position.  Without a
-    ``batch_id`` the write time in seconds takes its place.
+    ``topic`` column.  With Kafka the broker assigns partitions and offsets, and delivery is
+    at least once: a replayed batch is sent again.  With an envelope folder each write
+    appends files; a row's partition is its task's id and its offset is
+    ``batch_id * 2^31 + row number within the task``, so writes with distinct batch ids
+    (a stream's micro-batch ids) never reuse a log position.  A replayed batch only adds the
+    messages that its earlier attempt did not store.  Without a ``batch_id`` the write time
+    in seconds takes its place, and every call appends.
     """
     topic_col = F.col("topic") if topic is None else (F.lit(topic) if isinstance(topic, str) else topic)
     out = messages.select(F.lit(None).cast("binary").alias("key"),
@@ -112,12 +115,24 @@ def publish_topic(messages: DataFrame, dst: str, topic: Column | str | None = No
             writer = writer.option(k, v)
         writer.save()
         return
-    base = F.lit(int(batch_id)).cast("long") if batch_id is not None else F.unix_seconds(F.current_timestamp())
+    if batch_id is None:
+        first = F.shiftleft(F.unix_seconds(F.current_timestamp()), _ROW_BITS)
+    else:
+        offset = int(batch_id) << _ROW_BITS
+        spark = messages.sparkSession
+        if path_exists(spark, dst):
+            stored = spark.read.schema(ENVELOPE).parquet(dst).where(F.col("offset").between(offset, offset + (1 << _ROW_BITS) - 1))
+            last = stored.agg(F.max("offset")).first()[0]
+            if last is not None:
+                stored = stored.select(F.col("topic").alias("_topic"), F.col("value").alias("_value"))
+                out = out.join(stored, F.col("topic").eqNullSafe(F.col("_topic")) & F.col("value").eqNullSafe(F.col("_value")), "left_anti")
+                offset = last + 1
+        first = F.lit(offset).cast("long")
     row_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     envelope = out.select(
         "key", "value", "topic",
         F.spark_partition_id().alias("partition"),
-        (F.shiftleft(base, _ROW_BITS) + row_in_task).alias("offset"),
+        (first + row_in_task).alias("offset"),
         F.current_timestamp().alias("timestamp"),
     )
     envelope.write.mode("append").parquet(dst)
