@@ -1,10 +1,10 @@
 """Mixing the sources of a corpus to target weights, by a low-discrepancy schedule.
 
-The mix is a row of slots of equally many words.  Slot ``i`` goes to the source into whose share
-the fractional part of ``i`` times the golden ratio falls.  These points fill every interval
-evenly at every length, so each stretch of the mix holds the sources in their shares.  Each
-source's documents, in shuffled order, form one line of words that is cut into blocks; the
-source's slots take these blocks one after the other and start again after the last.
+Each source's documents, in shuffled order, form one line of words.  The mix takes the source's
+target from it to the word: whole passes and the start of the next one.  A row of slots gives the
+order.  Slot ``i`` goes to the source into whose share the fractional part of ``i`` times the
+golden ratio falls.  These points fill every interval evenly at every length, so each stretch of
+the mix holds the sources in their shares.  A source's words are dealt evenly to its slots.
 """
 
 from __future__ import annotations
@@ -52,34 +52,37 @@ def mix(spark: SparkSession, sized: DataFrame, weights: DataFrame, max_repeats:
     ``text_hash``, as ``sizes`` gives.  ``weights``: ``source`` and ``weight``, each source once;
     null is a source too.  Columns: ``doc_id``, ``text_hash``, ``source``, ``size``,
     ``source_size``, ``target``, ``row`` (differs for each input row), ``repeat`` (from 0), ``slot``
-    (the first that takes it) and ``words``.  The mix has as many words as all documents, in at most ``max_slots`` slots.  It
-    depends on the rows and ``seed`` only, not on their order or partitions.
+    (where it stands in the mix) and ``words``.  Each source's words add up to its target, rounded.
+    The mix has as many words as all documents, in at most ``max_slots`` slots.  It depends on the
+    rows and ``seed`` only, not on their order or partitions.
     """
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     totals = totals.join(weights.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     total = totals.agg(F.sum("source_size")).first()[0] or 0
-    block = max(1, -(-total // max_slots))
-    slots = -(-total // block)
+    slots = min(total, max_slots)
     by_name = Window.orderBy(F.asc_nulls_last("source"))
     sources = (targets(totals, max_repeats).withColumn("source_no", F.row_number().over(by_name))
                .withColumn("until", F.sum("target").over(by_name) / F.greatest(F.lit(total), F.lit(1)))
-               .withColumn("from", F.coalesce(F.lag("until").over(by_name), F.lit(0.0)))
-               .withColumn("blocks", F.ceil(F.col("source_size") / block)))
+               .withColumn("from", F.coalesce(F.lag("until").over(by_name), F.lit(0.0))))
     sources = saved(spark, sources, "sources")
 
-    cells = sources.where("target > 0").select("source_no", "blocks", "from", "until", F.explode(F.sequence(F.floor(F.col("from") * _CELLS), F.floor(F.col("until") * _CELLS))).alias("cell"))
+    cells = sources.where("target > 0").select("source_no", "from", "until", F.explode(F.sequence(F.floor(F.col("from") * _CELLS), F.floor(F.col("until") * _CELLS))).alias("cell"))
     points = spark.range(slots).select(F.col("id").alias("slot"), ((F.col("id") + 0.5) * _GOLDEN_RATIO % 1).alias("point"))
     schedule = (points.withColumn("cell", F.floor(F.col("point") * _CELLS)).join(cells, "cell").where("point >= from and point < until")
-                .withColumn("turn", F.row_number().over(Window.partitionBy("source_no").orderBy("slot")) - 1)
-                .select("source_no", "slot", (F.col("turn") % F.col("blocks")).alias("block"), F.floor(F.col("turn") / F.col("blocks")).alias("repeat"))
-                .where(F.col("repeat") < max_repeats))
-
-    blocks = _in_line(sized, sources).select("*", F.explode(F.sequence(F.expr(f"start div {block}"), F.expr(f"(start + greatest(size, 1) - 1) div {block}"))).alias("block"))
-    inside = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block) - F.greatest("start", F.col("block") * block)
-    document = ["source_no", "part", "place", "doc_id", "text_hash", "source", "size", "source_size", "target"]
-    taken = (blocks.withColumn("inside", inside).join(schedule, ["source_no", "block"], "left")
-             .groupBy(*document, "repeat").agg(F.min("slot").alias("slot"), F.sum(F.when(F.col("slot").isNotNull(), F.col("inside")).otherwise(0)).alias("words")))
-    return taken.withColumn("row", F.struct("source_no", "part", "place")).drop("source_no", "part", "place")
+                .select("source_no", "slot", (F.row_number().over(Window.partitionBy("source_no").orderBy("slot")) - 1).alias("turn")))
+    schedule = saved(spark, schedule, "schedule")
+    sources = sources.join(schedule.groupBy("source_no").agg(F.count("*").alias("turns")), "source_no", "left")
+
+    goal, length = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
+    passes = F.when(F.col("size") == 0, 1).otherwise(F.ceil((goal - F.col("start")) / length)).cast("int")
+    taken = _in_line(sized, sources).select("*", F.explode_outer(F.when(passes > 0, F.sequence(F.lit(0), passes - 1))).alias("repeat"))
+    before = F.col("repeat") * F.col("source_size") + F.col("start")
+    taken = (taken.withColumn("words", F.when(F.col("repeat").isNull(), 0).otherwise(F.greatest(F.least("size", goal - before), F.lit(0))))
+             .withColumn("turn", F.least(F.floor(before / F.greatest(goal, F.lit(1)) * F.col("turns")), F.col("turns") - 1)))
+    # A source too small for a slot of its own shares one.
+    shared = F.when(F.col("repeat").isNotNull(), F.floor(F.col("source_no") * _GOLDEN_RATIO % 1 * slots))
+    return (taken.join(schedule, ["source_no", "turn"], "left").withColumn("slot", F.coalesce("slot", shared)).withColumn("row", F.struct("source_no", "part", "place"))
+            .select("doc_id", "text_hash", "source", "size", "source_size", "target", "row", "repeat", "slot", "words"))
 
 
 def _in_line(sized: DataFrame, sources: DataFrame) -> DataFrame:
@@ -87,7 +90,7 @@ def _in_line(sized: DataFrame, sources: DataFrame) -> DataFrame:
 
     A large source is spread over many parts; only their sums meet.
     """
-    names = sources.select(F.col("source").alias("name"), "source_no", "source_size", "target")
+    names = sources.select(F.col("source").alias("name"), "source_no", "source_size", "target", "turns")
     dealt = (sized.join(names, F.col("source").eqNullSafe(F.col("name"))).drop("name")
              .withColumn("shuffled", F.xxhash64("doc_id", "text_hash")).withColumn("part", F.pmod("shuffled", F.lit(_PARTS))))
     order = Window.partitionBy("source_no", "part").orderBy("shuffled", "doc_id", "text_hash")

@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from followgraph.llm import mixing, neighbours, quality, surrogates, toxicity
 from followgraph.llm.workspace import saved
@@ -25,6 +26,17 @@ def test_mix_meets_its_targets(spark, docs, no_docs):
     assert mixing.mixed_documents(spark, no_docs, weights).count() == 0
 
 
+def test_small_sources_get_their_targets_in_few_slots(spark):
+    rows = [(n, "word " * 50, f"s{n % 2}") for n in range(400)] + [(1000 + n, "word " * (n + 1), f"small{n}") for n in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = docs.select("source").distinct().withColumn("weight", F.lit(1))
+    taken = mixing.mix(spark, saved(spark, mixing.sizes(docs), "sizes"), weights, max_slots=16).toPandas()
+    by_source = taken.groupby("source").agg(words=("words", "sum"), target=("target", "first"), size=("source_size", "first"))
+    assert (abs(by_source.words - by_source.target) <= 0.5).all() and (by_source.words[2:] == 3 * by_source["size"][2:]).all()
+    large = taken[(taken.source == "s0") & (taken.words > 0)]
+    assert large.groupby("slot").words.sum().max() <= 2 * large.words.sum() / large.slot.nunique()
+
+
 def test_surrogates(spark):
     # made-up persons, addresses and numbers
     rows = [(1, "Mr. John Doe, +1 (275) 555-0127, +1-275-555-0127, j.doe@mail.example.com"), (2, "Mrs. Ann Doe 4111 1111 1111 1111 J.Doe@mail.example.com 10.1.2.3"),
