@@ -9,6 +9,7 @@ cannot reach the current nearest ones are never scored.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -16,7 +17,7 @@ from dataclasses import dataclass, field
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
@@ -25,6 +26,8 @@ from followgraph.llm.workspace import saved
 
 BLOCK = 64
 SHORTEST, LONGEST = 3, 9
+#: Likelihood ratio that one in 10,000 terms reaches by chance.
+SURE = 15.14
 
 
 @dataclass
@@ -84,21 +87,35 @@ def unit(terms: list[int], counts: list[int], idf: np.ndarray) -> np.ndarray:
     return weights / np.sqrt(weights @ weights)
 
 
-def telling_terms(examples: DataFrame, most: int) -> list[str]:
-    """Word beginnings that toxic examples (``text``, ``toxic`` 0 or 1) use markedly more often.
+def _beginnings(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many toxic (``a``) and other (``b``) examples have each beginning of a word."""
+    uses: tuple[Counter, Counter] = Counter(), Counter()
+    for toxic, text in rows_of(incoming):
+        words = {word[:LONGEST] for word in re.findall(r"[^\W\d_]+", text.lower())}
+        uses[0 if toxic else 1].update({word[:n] for word in words for n in range(SHORTEST, len(word) + 1)})
+    schema = pa.schema([("term", pa.string()), ("a", pa.int64()), ("b", pa.int64())])
+    yield from batches(((term, uses[0][term], uses[1][term]) for term in uses[0]), schema)
+    yield from batches(((term, 0, n) for term, n in uses[1].items() if term not in uses[0]), schema)
+
+
+def telling_terms(examples: DataFrame) -> list[str]:
+    """Word beginnings that markedly more of the toxic examples (``text``, ``toxic`` 0 or 1) have,
+    by a likelihood-ratio test.  It also holds for beginnings that no other example has.
 
     Longer beginnings that say nothing beyond a shorter one are left out.
     """
-    words = examples.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
-    words = words.where(F.length("word") >= SHORTEST).groupBy("word").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b"))
-    starts = F.transform(F.sequence(F.lit(SHORTEST), F.least(F.length("word"), F.lit(LONGEST))), lambda n: F.substring("word", F.lit(1), n))
-    counted = words.select("a", "b", F.explode(starts).alias("term")).groupBy("term").agg(F.sum("a").alias("a"), F.sum("b").alias("b")).where("a >= 4")
-    totals = words.agg(F.sum("a"), F.sum("b")).first()
-    odds = F.log((F.col("a") + 0.5) / (F.lit(totals[0] or 0) + 1)) - F.log((F.col("b") + 0.5) / (F.lit(totals[1] or 0) + 1))
-    strength = odds / F.sqrt(1 / (F.col("a") + 0.5) + 1 / (F.col("b") + 0.5))
-    best = counted.withColumn("strength", strength).where((strength > 4) & (odds > 1.5)).orderBy(F.desc("strength"), "term").limit(4 * most).collect()
-    uses = {row.term: row.a + row.b for row in best}
-    return [t for t in uses if not any(uses.get(t[:n], 0) and uses[t[:n]] <= 1.2 * uses[t] for n in range(SHORTEST, len(t)))][:most]
+    counted = (examples.select("toxic", "text").mapInArrow(_beginnings, "term string, a long, b long")
+               .groupBy("term").agg(F.sum("a").alias("a"), F.sum("b").alias("b")).where("a > 0"))
+    toxic, others = (n or 0 for n in examples.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first())
+
+    def surprise(seen: Column, share: Column, of: int) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / (share * of))).otherwise(0.0)
+
+    a, b, share = F.col("a"), F.col("b"), (F.col("a") + F.col("b")) / (toxic + others or 1)
+    ratio = 2 * (surprise(a, share, toxic) + surprise(b, share, others) + surprise(toxic - a, 1 - share, toxic) + surprise(others - b, 1 - share, others))
+    odds = F.log((a + 0.5) / (toxic + 1)) - F.log((b + 0.5) / (others + 1))
+    uses = {row.term: row.a + row.b for row in counted.where((odds > 1.5) & (ratio > SURE)).orderBy("term").collect()}
+    return [t for t in uses if not any(uses.get(t[:n], 0) and uses[t[:n]] <= 1.2 * uses[t] for n in range(SHORTEST, len(t)))]
 
 
 def count_terms(docs: DataFrame, terms: list[str]) -> DataFrame:
@@ -155,7 +172,7 @@ def rising(votes: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return sums[:, 0] / sums[:, 2], (sums[:, 1] + 0.05) / (sums[:, 2] + 0.1)
 
 
-def score_toxicity(spark: SparkSession, docs: DataFrame, labelled: DataFrame, max_examples: int = 12_000, max_terms: int = 600, neighbours: int = 15) -> DataFrame:
+def score_toxicity(spark: SparkSession, docs: DataFrame, labelled: DataFrame, max_examples: int = 12_000, neighbours: int = 15) -> DataFrame:
     """One row for each of ``docs`` (``doc_id`` long, ``text`` string; other columns are ignored):
     ``doc_id``, ``score`` from 0 to 1 and ``evidence``, the ids of the nearest examples.
 
@@ -166,10 +183,10 @@ def score_toxicity(spark: SparkSession, docs: DataFrame, labelled: DataFrame, ma
     """
     chosen = labelled.select("doc_id", "toxic", "text").dropna().orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_examples)
     examples = saved(spark, chosen, "toxicity-examples")
-    terms = telling_terms(examples, max_terms)
+    terms = telling_terms(examples)
     counted = saved(spark, count_terms(docs.select("doc_id", "text"), terms), "term-counts")
 
-    uses = dict(counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect())  # at most max_terms
+    uses = dict(counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect())  # one row a term
     idf = np.log((1 + counted.count()) / (1 + np.array([uses.get(n, 0) for n in range(len(terms))], float))) + 1
     index = fit(count_terms(examples, terms), idf, neighbours)
 

@@ -94,6 +94,15 @@ def test_toxicity(spark):
     assert toxicity.score_toxicity(spark, docs, docs.limit(0).select("doc_id", "text", docs.bad.alias("toxic"))).count() == 602
 
 
+def test_words_of_few_toxic_examples_count(spark):
+    docs = labelled(spark, " vilething")
+    rare = spark.createDataFrame([(2000 + n, f"abc xorwort {'cde ' * n}", "s", "xx", 1) for n in range(7)], docs.schema)  # made up
+    docs = docs.union(rare)
+    examples = docs.where("doc_id < 2006").select("doc_id", "text", docs.bad.alias("toxic"))
+    found = toxicity.score_toxicity(spark, docs, examples).where("doc_id = 2006").first()
+    assert found.score >= 0.3 and set(range(2000, 2006)) <= set(found.evidence)
+
+
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(3)
     idf = rng.uniform(1, 3, 12)
