@@ -24,7 +24,7 @@ KINDS = {
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\d)|(?<![\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
     "national_id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
-    "secret": r"(?<![\p{L}\p{N}])(?:AKIA[0-9A-Z]{16}|[0-9a-f]{24,128})(?![\p{L}\p{N}])",
+    "secret": r"(?<![\p{L}\p{N}])(?:AKIA[0-9A-Z]{16}|[0-9a-f]{24,128}|[0-9A-F]{24,128})(?![\p{L}\p{N}])",
     "person": rf"(?<![\p{{L}}\p{{N}}])(?:{MALE}|{FEMALE})\.? \p{{Lu}}[\p{{L}}'-]++(?: \p{{Lu}}[\p{{L}}'-]++)?",
 }
 ANY = "|".join(KINDS.values())
@@ -78,7 +78,7 @@ def _parts(found: Column) -> Column:
     """The entities of a found text: ``kind``, ``value`` free of notation, and ``shown`` as written.
     A person's title is a part of kind null, which stays."""
     kind = F.coalesce(*(F.when(found.rlike(f"^(?:{p})$"), F.lit(k)) for k, p in KINDS.items()))
-    value = F.when(kind.isin("phone", "card", "national_id"), F.regexp_replace(found, r"\D", "")).when(kind == "email", F.lower(found)).otherwise(found)
+    value = F.when(kind.isin("phone", "card", "national_id"), F.regexp_replace(found, r"\D", "")).when((kind == "email") | (kind == "secret") & ~found.startswith("AKIA"), F.lower(found)).otherwise(found)
     words = F.split(found, " ")
     given = F.when(words[0].rlike(rf"^(?:{MALE})\.?$"), "given_male").otherwise("given_female")
     names = F.transform(words, lambda w, i: F.struct(F.when(i == F.size(words) - 1, "family").when(i > 0, given).alias("kind"), F.lower(w).alias("value"), w.alias("shown")))
@@ -89,6 +89,7 @@ def _written(shown: Column, value: Column) -> Column:
     """A surrogate in the notation of what it replaces."""
     digit = F.transform(F.split(shown, ""), lambda c, i: F.when(c.rlike("[0-9]"), F.substring(value, F.length(F.regexp_replace(F.substring(shown, F.lit(1), i + 1), r"\D", "")), F.lit(1))).otherwise(c))
     return (F.when(F.col("kind").isin("phone", "card", "national_id"), F.array_join(digit, ""))
+            .when((F.col("kind") == "secret") & (shown == F.upper(shown)), F.upper(value))
             .when(F.col("kind").isin(*_ENDINGS), F.when(shown == F.upper(shown), F.upper(value)).otherwise(F.initcap(value))).otherwise(value))
 
 

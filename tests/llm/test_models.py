@@ -55,6 +55,13 @@ def test_surrogates(spark):
     assert len(set(words)) == 480 and not {w for r in rows[6:] for w in r[1].split(" at ")} & set(words)
 
 
+def test_secrets_in_capitals(spark):
+    secret = "9233a8ec" * 4  # made up
+    docs = spark.createDataFrame([(1, f"token = {secret}"), (2, f"TOKEN = {secret.upper()}")], "doc_id long, text string")
+    small, large = (r.text.split()[-1] for r in surrogates.replace_personal_data(spark, docs, "key").orderBy("doc_id").collect())
+    assert re.fullmatch("[0-9a-f]{32}", small) and small != secret and large == small.upper()
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(1)
     vectors = rng.standard_normal((3000, 24)) * rng.uniform(0.5, 2, (3000, 1))
