@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from followgraph.llm import exact_dedup, mixing, neighbours, packing, quality, repeats, simhash, surrogates, token_files, toxicity
+from followgraph.llm import (best_fit, exact_dedup, lexical_search, mixing, neighbours, packing, quality, repeats, runs, simhash, surrogates,
+                             token_files, toxicity)
 from followgraph.llm.workspace import saved
 from followgraph.session import run_dir
 
@@ -41,6 +42,12 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def whole_documents_packed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into as few sequences of 4096 ids as possible, uncut if they fit one."""
+    pieces = best_fit.pack(spark, _documents(spark, tables_dir), tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     found = simhash.near_duplicates(spark, _documents(spark, tables_dir), shingle_words=3, max_bits=2)
@@ -109,3 +116,20 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
     """All documents without passages of 400 bytes or more that occur elsewhere too."""
     cut = repeats.remove_repeats(spark, _documents(spark, tables_dir), length=400)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents whose words match each benchmark item best."""
+    return lexical_search.search(spark, _documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"), most=50)
+
+
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """For each document the number of its periodic runs of 24 words and three periods or more, the
+    strongest of them, and checksums of all runs and of the text without repetitions."""
+    found = runs.find_runs(documents, shortest=24, times=3)
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.start", "strongest.length", "strongest.period",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
