@@ -56,10 +56,11 @@ class Packing:
 
     def _match(self, length: int) -> None:
         """New sequences for a large length, each with the largest other piece that fits."""
-        others = np.flatnonzero(self.left[size // 3 + 1:min(length, self.size - length) + 1]) if (size := self.size) > length else ()
-        partner = int(others[-1]) + size // 3 + 1 if len(others) else 0
-        if partner == length and self.left[length] == 1:
-            partner = int(others[-2]) + size // 3 + 1 if len(others) > 1 else 0
+        size, third = self.size, self.size // 3
+        others = third + 1 + np.flatnonzero(self.left[third + 1:min(length, size - length) + 1])
+        if len(others) and others[-1] == length and self.left[length] == 1:
+            others = others[:-1]
+        partner = int(others[-1]) if len(others) else 0
         if partner == length:
             n = self.left[length] // 2
             self._put(length, n, 2, self.sequences, 0)
