@@ -21,8 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from followgraph.llm.arrow import batches, rows_of
-from followgraph.llm.tokens import text_encoder
+from followgraph.llm.arrow import batches
+from followgraph.llm.tokens import ids_of_rows
 from followgraph.llm.workspace import saved
 
 
@@ -114,12 +114,12 @@ def pack(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id: int, size
     end = end_id.to_bytes(4, "little")
 
     def cut(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        to_ids, seen, task = text_encoder(tokenizer), [0] * (size + 1), TaskContext.get().partitionId()
+        seen, task = [0] * (size + 1), TaskContext.get().partitionId()
         schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("task", pa.int32()), ("nth", pa.int64())])
 
         def rows() -> Iterator[tuple]:
-            for doc, text in rows_of(incoming):
-                ids = to_ids(text) + end
+            for doc, ids in ids_of_rows(incoming, tokenizer):
+                ids += end
                 for piece, start in enumerate(range(0, len(ids), 4 * size)):
                     part = ids[start:start + 4 * size]
                     length = len(part) // 4

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from followgraph.llm.arrow import batches, rows_of
-from followgraph.llm.tokens import text_encoder
+from followgraph.llm.arrow import batches
+from followgraph.llm.tokens import ids_of_rows
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _SCHEMA = pa.schema([(f.split()[0], pa.binary() if f.endswith("binary") else pa.int64()) for f in PIECES.split(", ")])
@@ -135,11 +135,11 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, size: int = 4096, max_ope
     end = end_id.to_bytes(4, "little")
 
     def pieces(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        to_ids, packer = text_encoder(tokenizer), Packer(size, max_open)
+        packer = Packer(size, max_open)
 
         def sequences() -> Iterator[list[Piece]]:
-            for doc, text in rows_of(incoming):
-                ids = to_ids(text) + end
+            for doc, ids in ids_of_rows(incoming, tokenizer):
+                ids += end
                 yield from packer.add(Piece(doc, 0, len(ids) // 4, ids))
             yield from packer.finish()
 

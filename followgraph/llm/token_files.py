@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from followgraph.llm.arrow import batches, rows_of
-from followgraph.llm.tokens import text_encoder
+from followgraph.llm.tokens import ids_of_rows
 from followgraph.llm.workspace import saved
 
 #: Lengths of the four codes that a control byte describes, for each control byte.
@@ -61,16 +61,25 @@ def write_token_files(spark: SparkSession, docs: DataFrame, folder: str, tokeniz
     end = end_id.to_bytes(4, "little")
 
     def tokenize(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        to_ids = text_encoder(tokenizer)
-        out = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
-        ids = ((doc, to_ids(text) + end) for doc, text in rows_of(incoming))
-        return batches(((doc, len(x) // 4, _narrow(x)) for doc, x in ids), out)
+        counts = IdCounts()
+        out = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary()), ("used", pa.int32()), ("uses", pa.int64())])
 
-    ids = saved(spark, docs.select("doc_id", "text").mapInArrow(tokenize, "doc_id long, n_tokens long, ids binary"), "token-ids")
+        def rows() -> Iterator[tuple]:
+            for doc, ids in ids_of_rows(incoming, tokenizer):
+                ids += end
+                counts.add(ids)
+                yield doc, len(ids) // 4, _narrow(ids), None, None
+            yield from ((None, None, None, used, uses) for used, uses in counts.rows())
+
+        return batches(rows(), out)
+
+    # Each task adds its counts as rows of their own, so that nothing has to read the ids again to count them.
+    tokenized = saved(spark, docs.select("doc_id", "text").mapInArrow(tokenize, "doc_id long, n_tokens long, ids binary, used int, uses long"), "token-ids")
+    ids = tokenized.where("used is null").select("doc_id", "n_tokens", "ids")
 
     # One entry for each id that occurs: bounded by the tokenizer's vocabulary.
-    ranked = (ids.select("n_tokens", "ids").mapInArrow(_count_ids, "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "id").select("id").toPandas()["id"].to_numpy(np.int64))
+    ranked = (tokenized.where("used is not null").groupBy("used").agg(F.sum("uses").alias("uses"))
+              .orderBy(F.desc("uses"), "used").select("used").toPandas()["used"].to_numpy(np.int64))
     code_of = np.zeros(int(ranked.max(initial=0)) + 1, np.uint32)
     code_of[ranked] = np.arange(len(ranked))
     codes = spark.createDataFrame([(ranked.astype("<u4").tobytes(),)], "ids binary")
@@ -118,12 +127,24 @@ def _wide(ids: bytes, n: int) -> np.ndarray:
     return np.frombuffer(ids, "<u2" if len(ids) == 2 * n else "<u4")
 
 
-def _count_ids(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
-    for n, ids in rows_of(incoming):
-        found = np.bincount(_wide(ids, n))
-        if len(found) > len(counts):
-            counts = np.pad(counts, (0, len(found) - len(counts)))
-        counts[:len(found)] += found
-    used = np.flatnonzero(counts)
-    yield pa.record_batch([pa.array(used, pa.int32()), pa.array(counts[used], pa.int64())], names=["id", "n"])
+class IdCounts:
+    """How often each id occurs; ids are counted many documents at a time."""
+
+    def __init__(self):
+        self.counts, self.waiting, self.size = np.zeros(0, np.int64), [], 0
+
+    def add(self, ids: bytes) -> None:
+        self.waiting.append(ids)
+        self.size += len(ids)
+        if self.size > 4 << 20:
+            self._count()
+
+    def _count(self) -> None:
+        found = np.bincount(np.frombuffer(b"".join(self.waiting), "<u4"), minlength=len(self.counts))
+        found[:len(self.counts)] += self.counts
+        self.counts, self.waiting, self.size = found, [], 0
+
+    def rows(self) -> Iterator[tuple[int, int]]:
+        self._count()
+        used = np.flatnonzero(self.counts)
+        return zip(used.tolist(), self.counts[used].tolist())

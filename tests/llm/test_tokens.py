@@ -4,18 +4,20 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from followgraph.llm import tokens
 from followgraph.llm.packing import pack
 from followgraph.llm.token_files import decode, encode, read_token_files, write_token_files
-from followgraph.llm.tokens import text_encoder
+from followgraph.llm.tokens import ids_of_rows, text_encoder
 from followgraph.session import run_dir
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
-PIECES = ["a", "The", "é", "Σ", "İ", "12", "²", ".", ",", "'s", "!!", "_", " ", "  ", "\n", "\t", "\x85", "́", "中", "😀", "\0", "<|endoftext|>"]
+PIECES = ["a", "The", "é", "Σ", "İ", "ñ", "ö", "Å", "ﬁ", "ß", "ʰ", "ǅ", "12", "²", ".", ",", "'s", "!!", "_", " ", "  ", "\n", "\t", "\x85", "́", "中", "😀", "\0", "<|endoftext|>"]
 
 
 def path(name):
@@ -24,10 +26,18 @@ def path(name):
 
 @pytest.mark.parametrize("name", FILES)
 @settings(max_examples=300, deadline=None)
-@given(parts=st.lists(st.sampled_from(PIECES), max_size=9))
-def test_ids_equal_those_of_the_library(name, parts):
-    text = "".join(parts)
-    assert np.frombuffer(text_encoder(path(name))(text), "<u4").tolist() == Tokenizers.get(name).encode(text, add_special_tokens=False).ids
+@given(found=st.lists(st.lists(st.sampled_from(PIECES), max_size=9), min_size=1, max_size=4))
+def test_ids_equal_those_of_the_library(name, found):
+    texts = ["".join(parts) for parts in found]
+    ids = text_encoder(path(name))(pa.array([*texts, None], pa.string()))
+    assert [np.frombuffer(x, "<u4").tolist() for x in ids] == [*(Tokenizers.get(name).encode(text, add_special_tokens=False).ids for text in texts), []]
+
+
+def test_texts_are_looked_up_in_parts(monkeypatch):
+    rows = pa.record_batch([pa.array(range(7)), pa.array(["one two", None, "", "x" * 90, "three", "four", "five five"])], names=["doc_id", "text"])
+    whole = list(ids_of_rows([rows, rows.slice(0, 0)], path(FILES[0])))
+    monkeypatch.setattr(tokens, "TEXT_AT_ONCE", 10)
+    assert list(ids_of_rows([rows], path(FILES[0]))) == whole and len(whole) == 7
 
 
 class Tokenizers:
