@@ -113,9 +113,11 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents without passages of 400 bytes or more that occur elsewhere too."""
+    """All documents without passages of 400 bytes or more that occur elsewhere too.  In
+    ``text``, what is left of a character that a cut went through is replaced."""
     cut = repeats.remove_repeats(spark, _documents(spark, tables_dir), length=400)
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                      F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
