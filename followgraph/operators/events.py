@@ -130,12 +130,6 @@ def event_order(*, ts: str = "ts", op: str = "op", partition: str = "partition",
     return [F.col(ts), op_rank, F.col(partition), F.col(offset)]
 
 
-def event_order_key(**names: str) -> Column:
-    """The event order as one comparable struct, for ``min``/``max``/``max_by``."""
-    ts, op_rank, partition, offset = event_order(**names)
-    return F.struct(ts.alias("ts"), op_rank.alias("op_rank"), partition.alias("partition"), offset.alias("offset"))
-
-
 def export_edge_events(events: DataFrame) -> DataFrame:
     """Edge events rendered back into ``user1|user2|ts`` messages, routed by op.
 

@@ -212,11 +212,6 @@ def graph_integrity_report(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return out
 
 
-def add_members(members: DataFrame, new: DataFrame) -> DataFrame:
-    """Add members to a set without duplicates."""
-    return members.unionByName(new).distinct()
-
-
 def remove_members(members: DataFrame, gone: DataFrame) -> DataFrame:
     """Remove exact members (every column must match, timestamp included); members that
     merely share a pair with a removed one stay."""

@@ -49,11 +49,20 @@ def running_sum_extremes(rows: DataFrame, keys: list[str], order: list[Column],
                          bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Per key: ``total`` = sum of ``delta`` and ``min_prefix`` = least running sum over
     the key's rows in ``order`` (each prefix ending at a row)."""
-    rows = _with_bucket(rows, keys, ts_col, bucket_ms)
-    w_in = Window.partitionBy(*keys, _BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_run", F.sum(delta).over(w_in))
-    seg = rows.groupBy(*keys, _BUCKET).agg(F.sum(delta).alias("_seg_total"), F.min("_run").alias("_seg_min"))
-    w_b = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    seg = seg.withColumn("_before", F.coalesce(F.sum("_seg_total").over(w_b), F.lit(0)))
-    return seg.groupBy(*keys).agg(F.sum("_seg_total").alias("total"),
-                                  F.min(F.col("_before") + F.col("_seg_min")).alias("min_prefix"))
+    return joined_buckets(bucket_sums(_with_bucket(rows, keys, ts_col, bucket_ms), [*keys, _BUCKET], order, delta), keys, _BUCKET)
+
+
+def bucket_sums(rows: DataFrame, keys: list[str], order: list[Column], delta: str) -> DataFrame:
+    """Per key: ``seg_total`` and ``seg_min``, the sum of ``delta`` and its least running sum.
+    ``keys`` include the time bucket."""
+    w_in = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (rows.withColumn("_run", F.sum(delta).over(w_in))
+                .groupBy(*keys).agg(F.sum(delta).alias("seg_total"), F.min("_run").alias("seg_min")))
+
+
+def joined_buckets(buckets: DataFrame, keys: list[str], bucket: str) -> DataFrame:
+    """``total`` and ``min_prefix`` per key from the sums of its time buckets."""
+    w_b = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    seg = buckets.withColumn("_before", F.coalesce(F.sum("seg_total").over(w_b), F.lit(0)))
+    return seg.groupBy(*keys).agg(F.sum("seg_total").alias("total"),
+                                  F.min(F.col("_before") + F.col("seg_min")).alias("min_prefix"))

@@ -26,9 +26,10 @@ def onboarding_times(nodes: DataFrame, user_events: DataFrame) -> DataFrame:
     return known.where(F.col("userId").isNotNull()).groupBy("userId").agg(F.min("ts").alias("onboarded_ts"))
 
 
-def classify_edge_events(events: DataFrame, onboarding: DataFrame) -> DataFrame:
+def classify_edge_events(events: DataFrame, onboarding: DataFrame, with_awaited: bool = False) -> DataFrame:
     """Decoded edge events with a ``reason`` column: null when accepted, else the first
-    of ``undecodable``, ``self``, ``not_onboarded`` that applies.
+    of ``undecodable``, ``self``, ``not_onboarded`` that applies.  With ``with_awaited``, also
+    ``awaited``: for the last reason, a user who was not onboarded at that time.
 
     The two lookups are equi-joins on the user id.  The most followed account makes the
     ``user2`` side skewed, so that join comes first: adaptive execution may then split its
@@ -40,12 +41,14 @@ def classify_edge_events(events: DataFrame, onboarding: DataFrame) -> DataFrame:
     joined = (events.join(o2, events["user2"] == o2["_u2"], "left")
                     .join(o1, events["user1"] == o1["_u1"], "left"))
     undecodable = F.col("user1").isNull() | F.col("user2").isNull() | F.col("ts").isNull()
-    onboarded = ((F.col("_o1").isNotNull() & (F.col("_o1") <= F.col("ts")))
-                 & (F.col("_o2").isNotNull() & (F.col("_o2") <= F.col("ts"))))
+    follower, followed = (F.coalesce(F.col(time) <= F.col("ts"), F.lit(False)) for time in ("_o1", "_o2"))
     reason = (F.when(undecodable, F.lit("undecodable"))
                 .when(F.col("user1") == F.col("user2"), F.lit("self"))
-                .when(~onboarded, F.lit("not_onboarded")))
-    return joined.withColumn("reason", reason).drop("_u1", "_o1", "_u2", "_o2")
+                .when(~(follower & followed), F.lit("not_onboarded")))
+    out = joined.withColumn("reason", reason)
+    if with_awaited:
+        out = out.withColumn("awaited", F.when(F.col("reason") == F.lit("not_onboarded"), F.when(followed, F.col("user1")).otherwise(F.col("user2"))))
+    return out.drop("_u1", "_o1", "_u2", "_o2")
 
 
 def valid_edge_events(events: DataFrame, onboarding: DataFrame) -> DataFrame:
@@ -58,13 +61,6 @@ def edge_event_rejects(events: DataFrame, onboarding: DataFrame) -> DataFrame:
     return classify_edge_events(events, onboarding).where(F.col("reason").isNotNull())
 
 
-def valid_events_from_log(log: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Accepted edge events of a whole topic log, with onboarding taken from the node
-    table and the log's own signup messages."""
-    users = decode_user_messages(log, with_text=False).where(F.col("userId").isNotNull())
-    return valid_edge_events(decode_edge_events(log, with_text=False), onboarding_times(nodes, users))
-
-
 def reject_report(log: DataFrame, nodes: DataFrame) -> DataFrame:
     """Unusable messages per topic, UTC day of arrival and reason.
 
@@ -92,6 +88,5 @@ __all__ = [
     "classify_edge_events",
     "valid_edge_events",
     "edge_event_rejects",
-    "valid_events_from_log",
     "reject_report",
 ]

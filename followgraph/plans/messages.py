@@ -41,8 +41,3 @@ def run_event_archive_backfill(spark: SparkSession, tables_dir: str, archive: st
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "kind").parquet(target))
     return spark.read.parquet(target).select(*M.ARCHIVE_COLUMNS)
-
-
-def topic_throughput_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages and bytes per topic and minute of arrival, over the stored log."""
-    return M.topic_throughput(tables(spark, tables_dir).topic_log)

@@ -84,14 +84,6 @@ def export_user_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.export_user_events(tables(spark, tables_dir).graph_nodes)
 
 
-def publish_user_events(spark: SparkSession, tables_dir: str, dst: str | None = None,
-                        topic: str = SIGNUP_TOPIC) -> DataFrame:
-    """Republish the stored user nodes on the signup topic and read the messages back."""
-    target = dst or run_dir(spark, "signup-topic")
-    publish_topic(export_user_events(spark, tables_dir).select("value"), target, topic=topic)
-    return spark.read.parquet(target)
-
-
 def run_admit_new_users(spark: SparkSession, tables_dir: str, active_dir: str, batch_id: int) -> DataFrame:
     """Entry point: admit the requests as batch ``batch_id`` against the active-user set
     at ``active_dir`` (graph node ids plus ids admitted by earlier batches) and add the

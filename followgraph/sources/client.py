@@ -53,13 +53,6 @@ def write_with_client(df: DataFrame, client_factory: Callable[[], StoreClient],
     df.foreachPartition(lambda rows: _deliver(rows, client_factory, chunk_size))
 
 
-def stream_with_client(client_factory: Callable[[], StoreClient], chunk_size: int = 500):
-    """A ``foreachBatch`` function that delivers each micro-batch through a client."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_with_client(batch, client_factory, chunk_size)
-    return handle
-
-
 class JsonLinesClient:
     """A minimal store client: each request becomes one JSON-lines file in a shared
     folder.  It stands in for a store reached over the network and lets a job's

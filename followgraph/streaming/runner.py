@@ -29,14 +29,15 @@ def dedupe_positions(stream: DataFrame) -> DataFrame:
 
 
 def topic_stream(spark: SparkSession, src: str, topics: list[str] | tuple[str, ...], fmt: str = "parquet",
-                 max_files_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, options: dict | None = None, dedupe: bool = True) -> DataFrame:
     """The envelopes of some topics as a stream, repeated deliveries removed.
 
-    A broker never delivers a position twice within one query; an envelope dump may.
+    A broker never delivers a position twice within one query; an envelope dump may.  With
+    ``dedupe=False`` the handler has to see to that (``streaming.seen``).
     """
     stream = read_topic_stream(spark, src, list(topics), fmt=fmt, max_files_per_trigger=max_files_per_trigger,
                                options=options)
-    return stream if fmt == "kafka" else dedupe_positions(stream)
+    return dedupe_positions(stream) if dedupe and fmt != "kafka" else stream
 
 
 def start_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -55,9 +56,3 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for an ``availableNow`` query to finish; re-raises a failure."""
     query.awaitTermination()
     return query
-
-
-def console_preview(stream: DataFrame, output_mode: str = "update", rows: int = 20) -> StreamingQuery:
-    """Print each micro-batch's rows (updated rows in update mode) to the console."""
-    return (stream.writeStream.format("console").outputMode(output_mode)
-                  .option("numRows", str(rows)).option("truncate", "false").start())

@@ -42,10 +42,8 @@ def split_log(spark, small):
     return folder
 
 
-def consume(spark, small, split_log, topics, mode, onboarding=True, root=None):
-    t = common.tables(spark, small)
-    return streams.run_consumer(spark, split_log, small, root or tempfile.mkdtemp(prefix="consumer-"), topics, mode,
-                                static_onboarding=common.onboarding(t) if onboarding else None, max_files_per_trigger=1)
+def consume(spark, small, split_log, topics, mode, root=None):
+    return streams.run_consumer(spark, split_log, small, root or tempfile.mkdtemp(prefix="consumer-"), topics, mode, max_files_per_trigger=1)
 
 
 def test_follow_stream_equals_batch(spark, small, split_log):
@@ -71,9 +69,9 @@ def test_onboarding_stream_equals_batch_and_restarts(spark, small, split_log):
     t = common.tables(spark, small)
     expected = t.graph_nodes.unionByName(new_user_nodes(t.graph_nodes, common.user_events(t)))
     root = tempfile.mkdtemp(prefix="onboarding-")
-    first = consume(spark, small, split_log, (SIGNUP_TOPIC,), "walk", onboarding=False, root=root)
+    first = consume(spark, small, split_log, (SIGNUP_TOPIC,), "walk", root=root)
     batches = first.nodes_added.changes().select("batch_id").distinct().count()
-    again = consume(spark, small, split_log, (SIGNUP_TOPIC,), "walk", onboarding=False, root=root)
+    again = consume(spark, small, split_log, (SIGNUP_TOPIC,), "walk", root=root)
     assert again.nodes_added.changes().select("batch_id").distinct().count() == batches
     assert rows_of(again.nodes()) == rows_of(expected)
     archived = again.archive().groupBy("topic", "partition", "offset").count()
@@ -120,10 +118,10 @@ def test_sessions_stream_equal_batch(spark, small, split_log):
 
 
 def test_consumer_metrics_and_signup_stream(spark, small, split_log):
-    consumer = consume(spark, small, split_log, (SIGNUP_TOPIC, FOLLOW_TOPIC, UNFOLLOW_TOPIC), "walk", onboarding=False)
+    consumer = consume(spark, small, split_log, (SIGNUP_TOPIC, FOLLOW_TOPIC, UNFOLLOW_TOPIC), "walk")
     assert sum(m.get("nodes_created", 0) for m in consumer.metrics) == consumer.nodes_added.current().count()
     created = sum(m.get("edges_created", 0) for m in consumer.metrics)
-    assert created >= consumer.edge_table.current().where("connected").count()
+    assert created >= consumer.edge_table.changes().where("connected").select("user1", "user2").distinct().count() > 0
     t = common.tables(spark, small)
     root = tempfile.mkdtemp(prefix="signup-stream-")
     topic_dir = f"{root}/topic"
