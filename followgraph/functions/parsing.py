@@ -17,6 +17,9 @@ AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 #: Epoch milliseconds written as digits.
 EPOCH_DIGITS_PATTERN = r"^[0-9]+$"
 
+#: A whole ISO-8601 date-time.  Spark's own cast also reads a bare time of day or a month.
+ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+
 
 def whole_number(col: Column | str) -> Column:
     """The whole number a text spells, as ``bigint``; null for any other text.
@@ -84,5 +87,5 @@ def epoch_ms_or_iso(col: Column | str) -> Column:
     digits or an ISO-8601 UTC date-time; null for anything else."""
     c = F.trim(F.col(col) if isinstance(col, str) else col)
     digits = F.when(c.rlike(EPOCH_DIGITS_PATTERN), c.try_cast("bigint"))
-    iso = F.unix_millis(F.try_to_timestamp(c))
+    iso = F.when(c.rlike(ISO_TIME_PATTERN), F.unix_millis(F.try_to_timestamp(c)))
     return F.coalesce(digits, iso)

@@ -19,17 +19,18 @@ def follower_ratio(stats: DataFrame) -> DataFrame:
     return stats.withColumn("follower_ratio", F.when(F.col("followings") != F.lit(0), ratio))
 
 
-def rank_by_more(df: DataFrame, score: str = "followers", out: str = "rank") -> DataFrame:
-    """Add ``out`` = 1 + number of rows with a strictly greater ``score`` (ties share).
+def rank_by_more(df: DataFrame, score: str = "followers", out: str = "rank", within: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``out`` = 1 + number of rows with a strictly greater ``score`` (ties share), among
+    the rows with equal columns ``within``.
 
     Built from the histogram of scores: its running count, in descending score order, is
     a window over one row per distinct score, which stays small however many users
     there are (distinct follower counts grow like the square root of the edge count).
     """
-    hist = df.groupBy(score).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.select(score, (F.lit(1) + F.coalesce(F.sum("_n").over(w), F.lit(0))).cast("int").alias(out))
-    return df.join(hist, score, "left")
+    hist = df.groupBy(*within, score).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*within).orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    hist = hist.select(*within, score, (F.lit(1) + F.coalesce(F.sum("_n").over(w), F.lit(0))).cast("int").alias(out))
+    return df.join(hist, [*within, score], "left")
 
 
 def rank_top_k(stats: DataFrame, k: int = 10, score: str = "followers", key: str = "userId") -> DataFrame:
@@ -219,3 +220,45 @@ def dormant_users(users: DataFrame, events: DataFrame, as_of_ts: int, idle_days:
                  .join(last, "userId", "left")
                  .where(since < cut)
                  .select("userId", "onboarded_ts", "last_active_ts", (F.lit(int(as_of_ts)) - since).alias("idle_ms")))
+
+
+def daily_user_kpis(users: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each user's followers, followings, follower ratio and rank at the end of each UTC day on
+    which anybody's connections changed, from the day of onboarding on.
+
+    A user's counts are added up over the days on which they changed, and each sum then stands for
+    all days until the next one, so no window runs over the rows of the result.  Columns: ``day,
+    userId, followers, followings, follower_ratio, followers_rank``.
+    """
+    step = F.when(F.col("op") == F.lit("follow"), F.lit(1)).otherwise(F.lit(-1)).cast("long")
+    none = F.lit(0).cast("long")
+    moves = changes.select(utc_day("ts").alias("day"), F.inline(F.array(
+        F.struct(F.col("user1").alias("userId"), none.alias("followers"), step.alias("followings")),
+        F.struct(F.col("user2").alias("userId"), step.alias("followers"), none.alias("followings")))))
+    start = users.where(F.col("onboarded_ts").isNotNull()).select(
+        utc_day("onboarded_ts").alias("day"), "userId", none.alias("followers"), none.alias("followings"))
+    days = sorted(r.day for r in changes.select(utc_day("ts").alias("day")).distinct().collect())  # one value a day of history
+    until = Window.partitionBy("userId").orderBy("day")
+    sums = (moves.unionByName(start).groupBy("userId", "day").agg(F.sum("followers").alias("followers"), F.sum("followings").alias("followings"))
+            .select("userId", "day", *[F.sum(c).over(until).alias(c) for c in ("followers", "followings")], F.lead("day").over(until).alias("_next")))
+    stands = F.filter(F.lit(days).cast("array<date>"), lambda d: (d >= F.col("day")) & (F.col("_next").isNull() | (d < F.col("_next"))))
+    daily = sums.select("userId", "followers", "followings", F.explode(stands).alias("day"))
+    ranked = rank_by_more(follower_ratio(daily), "followers", "followers_rank", within=("day",))
+    return ranked.select("day", "userId", "followers", "followings", "follower_ratio", "followers_rank")
+
+
+def follower_growth_by_cohort(users: DataFrame, changes: DataFrame) -> DataFrame:
+    """Followers gained by the users onboarded in one week (from Monday, UTC), by the number of
+    weeks since each user's onboarding.
+
+    Only weeks with a gain have a row; ``users`` counts the whole cohort.  Columns: ``cohort_week,
+    week_no, users, growing_users, gained``.
+    """
+    known = users.where(F.col("onboarded_ts").isNotNull()).withColumn(
+        "cohort_week", F.date_trunc("week", F.timestamp_millis("onboarded_ts")).cast("date"))
+    gains = changes.where(F.col("op") == F.lit("follow")).select(F.col("user2").alias("userId"), "ts")
+    week_no = F.expr("(ts - onboarded_ts) div 604800000").cast("int")
+    by_user = gains.join(known, "userId").groupBy("cohort_week", week_no.alias("week_no"), "userId").agg(F.count(F.lit(1)).alias("gained"))
+    grown = by_user.groupBy("cohort_week", "week_no").agg(F.count(F.lit(1)).alias("growing_users"), F.sum("gained").alias("gained"))
+    cohorts = known.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("users"))
+    return grown.join(cohorts, "cohort_week").select("cohort_week", "week_no", "users", "growing_users", "gained")

@@ -59,6 +59,25 @@ def platform_page_mix(web: DataFrame) -> DataFrame:
         F.count_distinct("session_id").alias("sessions"))
 
 
+def partner_session_funnel(web: DataFrame) -> DataFrame:
+    """Per partner: sessions, those that reach the cart, and those that check out after that, with
+    conversion rates.
+
+    A checkout counts only if its time is known and later than that of a cart hit of the session.
+    Columns: ``partner_id, sessions, cart_sessions, checkout_sessions, cart_rate, checkout_rate``.
+    """
+    rows = web.where(F.col("session_id").isNotNull() & F.col("partner_id").isNotNull()).select(
+        "partner_id", "session_id", normalised("page_type").alias("_page"), epoch_ms_or_iso("ts").alias("_ms"))
+    cart, checkout = F.col("_page") == F.lit("cart"), F.col("_page") == F.lit("checkout")
+    sessions = rows.groupBy("partner_id", "session_id").agg(
+        F.coalesce(F.bool_or(cart), F.lit(False)).alias("_cart"),
+        (F.max(F.when(checkout, F.col("_ms"))) > F.min(F.when(cart, F.col("_ms")))).alias("_checkout"))
+    found = sessions.groupBy("partner_id").agg(F.count(F.lit(1)).alias("sessions"), F.count_if("_cart").alias("cart_sessions"),
+                                               F.count_if("_checkout").alias("checkout_sessions"))
+    return found.select("*", (F.col("cart_sessions") / F.col("sessions")).alias("cart_rate"),
+                        F.try_divide("checkout_sessions", "cart_sessions").alias("checkout_rate"))
+
+
 def clickstream_rows(web: DataFrame) -> DataFrame:
     """The twelve clickstream columns picked by name, values untouched."""
     return web.select(*[F.col(n).cast(t).alias(n) for n, t in CLICKSTREAM_COLUMNS])

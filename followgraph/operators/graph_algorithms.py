@@ -11,9 +11,10 @@ from __future__ import annotations
 from itertools import count
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from followgraph.operators.analytics import degrees
 from followgraph.session import work_dir
 
 
@@ -160,6 +161,29 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
         "userId", F.coalesce("triangles", F.lit(0)).cast("long").alias("triangles"))
 
 
+def two_step_paths(edges: DataFrame, paths_at_once: int = 1_000_000) -> DataFrame:
+    """All paths ``u -> w -> v`` of distinct edges with ``u`` other than ``v``.
+
+    An account with many followers that follows many others lies on followers times followings
+    paths, which would all come from one task.  Such accounts are split by that number: followers
+    into some groups, followings into others, and each pair of groups meets on its own, in about
+    ``paths_at_once`` paths.
+    """
+    e = edges.select("user1", "user2").distinct()
+    paths = F.col("followers") * F.col("followings")
+    few = F.least("followers", F.ceil(paths / F.lit(paths_at_once)))
+    busy = degrees(e).where(paths > F.lit(paths_at_once)).select(
+        F.col("userId").alias("w"), few.alias("_from"), F.ceil(paths / (few * F.lit(paths_at_once))).alias("_to"))
+
+    def groups(user: str, own: str, other: str) -> list[Column]:
+        n, all_others = F.coalesce(own, F.lit(1)), F.sequence(F.lit(0).cast("long"), F.coalesce(other, F.lit(1)) - 1)
+        return ["w", user, F.pmod(F.xxhash64(user), n).alias(own), F.explode(all_others).alias(other)]
+
+    first = e.select(F.col("user1").alias("u"), F.col("user2").alias("w")).join(busy, "w", "left").select(*groups("u", "_from", "_to"))
+    second = e.select(F.col("user1").alias("w"), F.col("user2").alias("v")).join(busy, "w", "left").select(*groups("v", "_to", "_from"))
+    return first.join(second, ["w", "_from", "_to"]).where(F.col("u") != F.col("v")).select("u", "w", "v")
+
+
 def follow_suggestions(edges: DataFrame, k: int = 5) -> DataFrame:
     """Up to ``k`` accounts for each user to follow: those followed by the accounts the
     user follows, scored by how many such accounts lead to them.
@@ -169,13 +193,41 @@ def follow_suggestions(edges: DataFrame, k: int = 5) -> DataFrame:
     position, suggested, score``.
     """
     e = edges.select("user1", "user2").distinct()
-    first = e.select(F.col("user1").alias("u"), F.col("user2").alias("w"))
-    second = e.select(F.col("user1").alias("w"), F.col("user2").alias("v"))
-    paths = first.join(second, "w").where(F.col("u") != F.col("v"))
-    scored = paths.groupBy("u", "v").agg(F.count(F.lit(1)).alias("score"))
+    scored = two_step_paths(e).groupBy("u", "v").agg(F.count(F.lit(1)).alias("score"))
     known = e.select(F.col("user1").alias("u"), F.col("user2").alias("v"))
     cands = scored.join(known, ["u", "v"], "left_anti")
     w = Window.partitionBy("u").orderBy(F.col("score").desc(), F.col("v").asc())
     top = cands.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
     return top.select(F.col("u").alias("userId"), F.col("position").cast("int").alias("position"),
                       F.col("v").alias("suggested"), F.col("score").cast("long").alias("score"))
+
+
+def steps_to(edges: DataFrame, source: int) -> DataFrame:
+    """The least number of follow steps from each user to ``source``: ``userId, hops``.
+
+    Breadth-first search against the edges: each round joins only the users found in the round
+    before, for as many rounds as it takes.  Users without a path are absent.
+    """
+    work_dir(edges.sparkSession)
+    links = _kept_by_source(edges.select(F.col("user2").alias("src"), F.col("user1").alias("dst")).distinct())
+    newest = edges.sparkSession.createDataFrame([(source, 0)], "userId long, hops int")
+    reached = newest
+    for hops in count(1):
+        found = links.join(newest.select(F.col("userId").alias("src")), "src").select(F.col("dst").alias("userId")).distinct()
+        newest = found.join(reached, "userId", "left_anti").withColumn("hops", F.lit(hops)).checkpoint()
+        if newest.isEmpty():
+            break
+        reached = reached.unionByName(newest)
+        if hops % 16 == 0:
+            reached = reached.checkpoint()  # keeps the plan small on long chains
+    links.unpersist()
+    return reached
+
+
+def audience_reach(edges: DataFrame) -> DataFrame:
+    """How many follow steps separate each user from the most followed account (among equals,
+    the least id): ``userId, hops``.  Without edges there are no rows."""
+    most = edges.groupBy("user2").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "user2").first()
+    if most is None:
+        return edges.select(F.col("user2").alias("userId"), F.lit(0).alias("hops"))
+    return steps_to(edges, most.user2)

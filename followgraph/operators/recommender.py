@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from followgraph.operators.analytics import degrees
 from followgraph.operators.graph import connection_changes, live_graph, start_graph
+from followgraph.operators.graph_algorithms import two_step_paths
 
 FEATURES = ["paths", "log_candidate_followers", "log_user_followings", "follows_back"]
 
@@ -30,10 +31,7 @@ def candidate_features(edges: DataFrame) -> DataFrame:
     """Friend-of-friend candidates of a graph with their features:
     ``u, v, paths, log_candidate_followers, log_user_followings, follows_back``."""
     e = edges.select("user1", "user2").distinct()
-    first = e.select(F.col("user1").alias("u"), F.col("user2").alias("w"))
-    second = e.select(F.col("user1").alias("w"), F.col("user2").alias("v"))
-    paths = (first.join(second, "w").where(F.col("u") != F.col("v"))
-                  .groupBy("u", "v").agg(F.count(F.lit(1)).alias("paths")))
+    paths = two_step_paths(e).groupBy("u", "v").agg(F.count(F.lit(1)).alias("paths"))
     known = e.select(F.col("user1").alias("u"), F.col("user2").alias("v"))
     cands = paths.join(known, ["u", "v"], "left_anti")
     deg = degrees(e)

@@ -127,3 +127,14 @@ def new_user_nodes(nodes: DataFrame, user_events: DataFrame, labels: tuple[str,
     """
     fresh = user_events.join(nodes.select("userId").distinct(), "userId", "left_anti")
     return with_labels(first_user_events(fresh), labels).select(*NODE_COLUMNS)
+
+
+def refreshed_nodes(nodes: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Node rows with the profile columns of ``profiles`` (see ``enrich_users``), nulls included.
+
+    Nodes without a profile keep theirs; all other columns and the number of rows stay.
+    """
+    fresh = profiles.select(F.col("id").alias("userId"), F.lit(True).alias("_found"), F.col("city_id").alias("_cityId"),
+                            *[F.col(c).alias(f"_{c}") for c in ("age", "gender", "city", "state")])
+    columns = [F.when(F.col("_found"), F.col(f"_{c}")).otherwise(F.col(c)).alias(c) if f"_{c}" in fresh.columns else F.col(c) for c in nodes.columns]
+    return nodes.join(fresh, "userId", "left").select(*columns)

@@ -44,7 +44,7 @@ def rank_users_by_state(spark: SparkSession, tables_dir: str, k: int = 3) -> Dat
 
 
 def _changes(t) -> DataFrame:
-    return replay_changes(valid_events(t))
+    return replay_changes(shared_valid_events(t))  # the replay reads its input twice
 
 
 def follower_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,6 +57,23 @@ def trending_users(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
     return A.trending_users(A.follower_trends(_changes(tables(spark, tables_dir))), k)
 
 
+def daily_user_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every onboarded user's followers, followings, ratio and rank at the end of each day."""
+    t = tables(spark, tables_dir)
+    return A.daily_user_kpis(shared_onboarding(t), materialized(_changes(t)))
+
+
+def follower_growth_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Followers gained per signup week and week since onboarding."""
+    t = tables(spark, tables_dir)
+    return A.follower_growth_by_cohort(shared_onboarding(t), _changes(t))
+
+
+def audience_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow steps between each user and the most followed account of the live graph."""
+    return GA.audience_reach(live_edges_materialized(tables(spark, tables_dir)))
+
+
 def unfollow_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per followed user, connections gained and later lost."""
     return A.unfollow_churn(_changes(tables(spark, tables_dir)))

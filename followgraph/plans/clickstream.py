@@ -19,6 +19,11 @@ def partner_daily_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.partner_daily_carts(tables(spark, tables_dir).web_activity)
 
 
+def partner_session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions per partner that reach the cart and then the checkout."""
+    return K.partner_session_funnel(tables(spark, tables_dir).web_activity)
+
+
 def platform_page_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits per platform and page type."""
     return K.platform_page_mix(tables(spark, tables_dir).web_activity)

@@ -35,7 +35,7 @@ def run_live_graph_backfill(spark: SparkSession, tables_dir: str, edges_out: str
 def connection_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted follow and unfollow events that really connect or disconnect a pair,
     replayed from an empty graph."""
-    ev = valid_events(tables(spark, tables_dir))
+    ev = shared_valid_events(tables(spark, tables_dir))  # the replay reads its input twice
     return G.connection_changes(ev).select("topic", "partition", "offset", "op", "user1", "user2", "ts")
 
 

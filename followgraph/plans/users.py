@@ -63,13 +63,14 @@ def run_signup_onboarding(spark: SparkSession, requests: DataFrame, nodes: DataF
     """Entry point for one batch of signup requests (a batch job or one micro-batch of a
     request stream, called from ``foreachBatch``).
 
-    Active ids are the node ids plus the active-user set as of the batches before
+    Active ids are the node ids at the start plus the active-user set as of the batches before
     ``batch_id``, so a replayed batch admits the same ids again and its writes replace
     themselves; the admitted ids are then added to the set.  Events are published
     keyless on ``topic``.
     """
     active = KeyedTable(spark, active_dir, ["userId"], ACTIVE_SET_SCHEMA)
-    known = nodes.select("userId").unionByName(active.current(before=batch_id))
+    active.start_with(nodes.select("userId").distinct())
+    known = active.current(before=batch_id, keys=requests.select(F.col("user_id").alias("userId")))
     events = U.signup_events(requests, known, accounts, cities).persist()
     try:
         publish_topic(events.select("value"), topic_dst, topic=topic, fmt=fmt, batch_id=batch_id)
@@ -97,3 +98,16 @@ def run_admit_new_users(spark: SparkSession, tables_dir: str, active_dir: str, b
         return admitted
     finally:
         admitted.unpersist()
+
+
+def node_profile_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The node table with profiles as the relational tables now hold them."""
+    t = tables(spark, tables_dir)
+    return U.refreshed_nodes(t.graph_nodes, U.enrich_users(t.accounts, t.cities))
+
+
+def run_node_profile_refresh(spark: SparkSession, tables_dir: str, nodes_out: str) -> DataFrame:
+    """Batch entry point: replace the node table at ``nodes_out`` (another folder than the one it is
+    read from) with the refreshed one."""
+    node_profile_refresh(spark, tables_dir).write.mode("overwrite").parquet(nodes_out)
+    return spark.read.parquet(nodes_out)

@@ -8,12 +8,12 @@ retried task sends its rows again, so the store should upsert by key.
 from __future__ import annotations
 
 import json
-import os
 import sys
 import uuid
 from collections.abc import Callable, Iterable
 from typing import Protocol
 
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -55,19 +55,17 @@ def write_with_client(df: DataFrame, client_factory: Callable[[], StoreClient],
 
 class JsonLinesClient:
     """A minimal store client: each request becomes one JSON-lines file in a shared
-    folder.  It stands in for a store reached over the network and lets a job's
-    deliveries be read back with ``spark.read.json``."""
+    folder, given as an absolute path or a URI.  It stands in for a store reached over the
+    network and lets a job's deliveries be read back with ``spark.read.json``."""
 
     def __init__(self, folder: str):
-        self.folder = folder
-        os.makedirs(folder, exist_ok=True)
+        self.files, self.folder = FileSystem.from_uri(folder)
+        self.files.create_dir(self.folder, recursive=True)
         self.sent = 0
 
     def send(self, rows: list[dict]) -> None:
-        name = os.path.join(self.folder, f"chunk-{uuid.uuid4().hex}.jsonl")
-        with open(name, "w", encoding="utf-8") as out:
-            for r in rows:
-                out.write(json.dumps(r, default=str) + "\n")
+        with self.files.open_output_stream(f"{self.folder}/chunk-{uuid.uuid4().hex}.jsonl") as out:
+            out.write("".join(json.dumps(r, default=str) + "\n" for r in rows).encode())
         self.sent += len(rows)
 
     def close(self) -> None:
