@@ -46,11 +46,11 @@ def rank_top_k_per_group(df: DataFrame, group: str, k: int = 3, score: str = "fo
                          key: str = "userId") -> DataFrame:
     """Per group, the first ``k`` rows by ``score`` descending, then ``key``, with their
     rank within the group.  The ``row_number() <= k`` filter lets Spark keep only k rows
-    per group in each task before the shuffle, so a very large group costs little."""
-    w = Window.partitionBy(group).orderBy(F.col(score).desc(), F.col(key).asc())
-    ranked = df.select(group, key, score, F.row_number().over(w).alias("_pos"),
-                       F.rank().over(w).cast("int").alias("rank"))
-    return ranked.where(F.col("_pos") <= k).drop("_pos")
+    per group in each task before the shuffle, so a very large group costs little.  Ties share a
+    rank; every row with a greater score than a kept row is itself kept, so ranking the kept
+    rows is exact."""
+    top = top_k_per_group(df.select(group, key, score), [group], [F.col(score).desc(), F.col(key).asc()], k).drop("position")
+    return top.withColumn("rank", F.rank().over(Window.partitionBy(group).orderBy(F.col(score).desc())).cast("int"))
 
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list, k: int, position: str = "position") -> DataFrame:
