@@ -66,8 +66,9 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame, files_per_batch: int
 def without_exact_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` with all its columns, but one row for each text."""
     docs = _in_files(spark, docs, *docs.columns)
-    dropped = exact_duplicates(spark, docs).where("not kept").select(F.struct("file", "row").alias("_place"))
-    return docs.select("*", F.struct(F.col(FILE).alias("file"), F.col(ROW).alias("row")).alias("_place")).join(dropped, "_place", "left_anti").drop("_place")
+    dropped = exact_duplicates(spark, docs).where("not kept").select(F.struct("file", "row").alias("place"))
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), F.struct(F.col(FILE).alias("file"), F.col(ROW).alias("row")).alias("place"))
+    return whole.join(dropped, "place", "left_anti").select("doc.*")
 
 
 def _in_files(spark: SparkSession, docs: DataFrame, *columns: str) -> DataFrame:

@@ -116,6 +116,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, weights: DataFrame, ma
     chosen = saved(spark, chosen.groupBy("_id", "_hash", "_repeat").agg(F.min("_slot").alias("_slot")), "mix")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     last = (chosen.agg(F.max("_slot")).first()[0] or 0) + 1
-    placed = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")))
+    whole = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"))  # its columns may have any name
+    placed = whole.join(chosen, F.col("doc.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("doc.text") == F.col("_hash")))
     in_order = placed.repartitionById(parts, F.expr(f"cast(_slot * {parts} div {last} as int)")).sortWithinPartitions("_slot")
-    return in_order.select(*(docs[c] for c in docs.columns))
+    return in_order.select("doc.*")

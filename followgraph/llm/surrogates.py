@@ -116,9 +116,11 @@ def surrogate_table(spark: SparkSession, entities: DataFrame, key: str) -> DataF
 def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``, and ``n_replaced``, the number of places.
 
-    All other columns and rows stay, repeated rows too; a null text stays null.  ``key``: the
-    secret that the surrogates depend on.
+    All other columns and rows stay, repeated rows too; a null text stays null.  A column
+    ``n_replaced`` that is there already gives way.  ``key``: the secret that the surrogates
+    depend on.
     """
+    docs = docs.drop("n_replaced")
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     clean = docs.where(F.coalesce(~F.col("text").rlike(ANY), F.lit(True))).withColumn("n_replaced", F.lit(0))
     rows = saved(spark, docs.where(F.col("text").rlike(ANY)).select(F.struct(*docs.columns).alias("doc"), found.alias("found"), F.monotonically_increasing_id().alias("row")), "personal")
