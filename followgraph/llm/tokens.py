@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 #: Words whose ids a worker remembers: two generations of this many, about 200 bytes each.
 REMEMBERED_WORDS = 700_000
 #: Bytes of text that are looked up together, or one text.
-TEXT_AT_ONCE = 16 << 20
+TEXT_AT_ONCE = 2 << 20
 
 _SPACES = r"[\s\x85]"
 # White space beside a space: there a word's ids could depend on what stands before it.
