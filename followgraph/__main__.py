@@ -36,6 +36,7 @@ BATCH = {
     "valid-edge-events": lambda s, a: ingest.run_valid_edge_events(s, a.tables, a.out, a.rejects),
     "decode-user-events": lambda s, a: ingest.run_decode_user_events(s, a.tables, a.out, a.rejects),
     "admit-unfollows": lambda s, a: graph.run_admit_unfollows(s, a.tables, a.out),
+    "node-profile-refresh": lambda s, a: users.run_node_profile_refresh(s, a.tables, a.out),
     "admit-new-users": lambda s, a: users.run_admit_new_users(s, a.tables, a.out, a.batch_id),
     "export-edge-events": lambda s, a: ingest.run_export_edge_events(s, a.tables, a.out, a.format),
 }
@@ -44,7 +45,7 @@ BATCH = {
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="followgraph", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("job", choices=sorted(BATCH) + sorted(CONSUMERS) + ["live-follower-trends",
+    parser.add_argument("job", choices=sorted(BATCH) + sorted(CONSUMERS) + ["live-follower-trends", "live-connection-feed", "counter-drift",
                                                                            "topic-throughput", "signup-stream"])
     parser.add_argument("--tables", required=True, help="folder holding the platform's tables")
     parser.add_argument("--out", required=True, help="output table or state folder")
@@ -69,6 +70,10 @@ def main(argv: list[str] | None = None) -> None:
                              trigger=trigger, fmt=args.format)
     elif args.job == "live-follower-trends":
         streams.run_live_follower_trends(spark, topics_src, args.out, trigger, args.format)
+    elif args.job == "live-connection-feed":
+        streams.run_live_connection_feed(spark, topics_src, args.tables, args.out, trigger, args.format)
+    elif args.job == "counter-drift":
+        streams.run_counter_drift(spark, topics_src, args.tables, args.out, trigger, args.format)
     elif args.job == "topic-throughput":
         streams.run_topic_throughput(spark, topics_src, args.out, trigger, args.format)
     else:
