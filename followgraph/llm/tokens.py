@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words whose ids a worker remembers: two generations of this many, about 200 bytes each.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 500_000
 #: Bytes of text that are looked up together, or one text.
 TEXT_AT_ONCE = 2 << 20
 
@@ -50,6 +50,8 @@ class _Words(dict):
         self.normalize_ascii = {ascii_letters: str, ascii_letters.lower(): str.lower}.get(self.normalize(ascii_letters), self.normalize)
 
     def __missing__(self, word: str) -> bytes:
+        if "\n" in word[1:-1] and not _SPACE_RUN.search(word):  # words around a line end; hardly ever the same again
+            return self["\n"].join([self[part] for part in word.split("\n")])
         ids = self.older.get(word)
         if ids is None:
             ids = self._encode(word)
@@ -67,8 +69,6 @@ class _Words(dict):
                 return self._merged(space + self.normalize_ascii(bare))
             if (usual := self.normalize(bare)).isalpha():
                 return self._merged(space + usual.encode().decode("latin-1").translate(_BYTE_SIGNS))
-        if "\n" in bare[1:-1] and not _SPACE_RUN.search(word):
-            return self["\n"].join([self[part] for part in word.split("\n")])
         if (signs := _SIGNS_BEHIND.fullmatch(word)) and (signs[1].isascii() or self.normalize(signs[1])[-1].isalpha()):
             return self[signs[1]] + self[signs[2]]
         return b"".join([self._merged(piece) for piece, _ in self.split(self.normalize(word))])

@@ -18,5 +18,5 @@ def test_clashing_columns(spark):
     assert mixed.columns == docs.columns and mixed.where("_id = 'kept'").count() == 60
     replaced = surrogates.replace_personal_data(spark, docs, "key")
     assert replaced.columns.count("n_replaced") == 1 and replaced.where("n_replaced = 1 and _id = 'kept'").count() == 60
-    labels = docs.select("doc_id", F.expr("int(doc_id div 2 % 2)").alias("quality"))
+    labels = docs.select("doc_id", F.expr("int(doc_id div 4 % 2)").alias("quality"))
     assert quality.score_quality(spark, docs, labels).where("score is not null").count() == 60
