@@ -62,7 +62,7 @@ class CountPanel:
         if batch.isEmpty():
             return
         try:
-            messages = self.kept(self.seen.new_messages(batch, batch_id))
+            messages = self.seen.new_messages(batch, batch_id, self.kept)
             self.update(messages, batch_id)
         finally:
             self.kept.release()
