@@ -1,6 +1,8 @@
 """Payload decoding: edge messages and JSON user events, bad input included."""
 
-from followgraph.operators.events import decode_edge_events, decode_user_events, export_edge_events, export_user_events
+from followgraph.functions.parsing import whole_number
+from followgraph.operators.events import (decode_edge_events, decode_user_events, decode_user_messages, export_edge_events,
+                                          export_user_events)
 from followgraph.sources.hashes import stored_counters
 
 from builders import envelopes, hashes
@@ -105,3 +107,25 @@ def test_user_payload_must_be_one_whole_object(spark):
               '{"userId":7}}', '[{"userId":7}]', '{"userId":7', "7", "", None]
     got = spark.createDataFrame([(t,) for t in whole + others], "text string").select(*json_user_fields("text"))
     assert [r.userId for r in got.collect()] == [7] * len(whole) + [None] * len(others)
+
+
+def test_decoding_takes_no_detours(spark):
+    """A payload is not described as a whole for every field, and plain numbers need no pattern."""
+    log = envelopes(spark, [("user-signups", 0, 1, '{"userId":1}', 5)])
+    plan = decode_user_events(log)._jdf.queryExecution().analyzed().toString()
+    assert "schema_of_variant(_doc" not in plan
+    assert "cast(try_cast(" in decode_edge_events(log)._jdf.queryExecution().analyzed().toString().replace("CAST", "cast").replace("TRY_", "try_")
+
+
+def test_texts_that_nearly_are_one_object(spark):
+    # made up for the test
+    texts = {'{"userId":1}': 1, '{"userId":1}x': None, '{"userId":1}}': None, '{"userId":1} ': 1, ' {"userId":1}': 1, '{"a":{"b":2},"userId":1}': 1,
+             '{"gender":"}","userId":1}': 1, '{"gender":"}': None, '[{"userId":1}]': None, '{"userId":1},{"userId":1}': None, '{"userId":"1"}': None, "{}": None, "1": None}
+    log = envelopes(spark, [("user-signups", 0, n, text, 5) for n, text in enumerate(texts)])
+    assert {r.raw: r.userId for r in decode_user_messages(log).collect()} == texts
+
+
+def test_numbers_in_odd_spellings(spark):
+    texts = {"5": 5, " 5": 5, "5\n": 5, "005": 5, "-0": 0, "+5": None, "5\x01": None, "5.0": None, str(2 ** 63 - 1): 2 ** 63 - 1, str(2 ** 63): None}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", whole_number("text").alias("n"))
+    assert {r.text: r.n for r in rows.collect()} == texts
