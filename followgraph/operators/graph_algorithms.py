@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from followgraph.operators.analytics import degrees
 from followgraph.session import work_dir
+from followgraph.sources.store import Kept
 
 
 def _undirected_simple(edges: DataFrame) -> DataFrame:
@@ -103,8 +104,8 @@ def connected_components(edges: DataFrame, rounds_per_check: int = 2) -> DataFra
     takes its own label's label) shortens long chains.  Labels only decrease, so once a
     round changes nothing they are final: every ``rounds_per_check`` rounds the labels
     are checkpointed and the last round is checked for changes, for as many rounds as it
-    takes.  Columns: ``userId, community, size`` (community =
-    least id of the group).
+    takes.  A round reads the labels before it several times, so they are kept until then.
+    Columns: ``userId, community, size`` (community = least id of the group).
     """
     spark = edges.sparkSession
     work_dir(spark)
@@ -112,17 +113,19 @@ def connected_components(edges: DataFrame, rounds_per_check: int = 2) -> DataFra
     both = _kept_by_source(und.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         und.select(F.col("b").alias("src"), F.col("a").alias("dst"))))
     labels = _vertices(edges).select("userId", F.col("userId").alias("label")).checkpoint()
+    kept = Kept()
     for _ in count():
         prev = labels
         for _ in range(rounds_per_check):
             prev = labels
             offered = both.join(labels.select(F.col("userId").alias("src"), "label"), "src").select(
                 F.col("dst").alias("userId"), "label")
-            best = labels.unionByName(offered).groupBy("userId").agg(F.min("label").alias("label"))
+            best = kept(labels.unionByName(offered).groupBy("userId").agg(F.min("label").alias("label")))
             hop = best.select(F.col("userId").alias("label"), F.col("label").alias("_ll"))
-            labels = best.join(hop, "label", "left").select(
-                "userId", F.least("label", F.coalesce("_ll", "label")).alias("label"))
+            labels = kept(best.join(hop, "label", "left").select(
+                "userId", F.least("label", F.coalesce("_ll", "label")).alias("label")))
         step = labels.join(prev.select("userId", F.col("label").alias("_old")), "userId").checkpoint()
+        kept.release()
         labels = step.select("userId", "label")
         if step.where(F.col("label") != F.col("_old")).isEmpty():
             break

@@ -89,6 +89,18 @@ def test_a_long_chain_is_one_community(spark):
     assert len(found) == 60 and {(r.community, r.size) for r in found} == {(1, 60)}
 
 
+def test_labels_are_worked_out_once_a_round(spark):
+    links = edges(spark, [(n, n + 1, 0) for n in range(1, 9)])
+    sc = spark.sparkContext
+    sc.setJobGroup("communities", "")
+    try:
+        GA.connected_components(links)
+        jobs = sc.statusTracker().getJobIdsForGroup("communities")
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) < 60  # 44; each use of the labels working them out again takes 78
+
+
 def test_replayed_batch_publishes_each_message_once(spark, tmp_path):
     topic = str(tmp_path / "topic")
     batch = spark.createDataFrame([("a",), ("b",), (None,)], "value string")
