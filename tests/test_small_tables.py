@@ -9,6 +9,7 @@ from builders import BASE, edges, envelopes, hashes, nodes
 from followgraph.plans import clickstream, graph, ingest, messages, streams
 from followgraph.schemas import CLICKSTREAM, GRAPH_NODE
 from followgraph.sources.client import JsonLinesClientFactory, write_with_client
+from followgraph.streaming.consumer import packed_lines, print_rows
 
 DAY = dt.date(2026, 3, 1)
 LOG = [("user-signups", 0, 0, '{"userId":3,"ts":40,"city":"Á"}', 0), ("user-signups", 0, 1, "", 1), ("user-signups", 0, 2, None, 2), ("user-signups", 0, 3, '{"age":3}', 3),
@@ -97,6 +98,15 @@ def test_printed_counters(spark, folder, capsys):
     assert {"userId\tfollowers\tfollowings", "1\t0\t1", "2\t7\t0", "3\t0\t1"} <= set(printed)
 
 
+def test_printed_rows_travel_compressed(spark, capsys):
+    rows = spark.range(5000).selectExpr("id", "concat('a message like many others, ', id) as text").repartition(3)
+    packed = packed_lines(rows).collect()
+    print_rows(rows)
+    printed = capsys.readouterr().out
+    assert sorted(printed.splitlines()) == sorted(["id\ttext", *(f"{n}\ta message like many others, {n}" for n in range(5000))])
+    assert sum(map(len, packed)) < len(printed) / 3
+
+
 def test_fan_out(spark, folder):
     found = {r.sink: r.rows for r in streams.fan_out_restart(spark, folder).collect()}
     assert found["archive"] == 7 and found["nodes_added"] == 1
