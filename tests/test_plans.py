@@ -28,3 +28,20 @@ def test_plan_shape(spark, data_root, job):
     for op in FORBIDDEN:
         assert op not in plan
     assert "PushedFilters" in plan or "ReadSchema" in plan
+
+
+def physical_plan(df):
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
+
+
+def test_live_graph_needs_no_sorting(spark, data_root):
+    assert "SortAggregate" not in physical_plan(graph.live_graph_backfill(spark, os.path.join(data_root, "sf0.001")))
+
+
+def test_conditions_on_signup_fields_do_not_parse_again(spark, data_root):
+    plan = physical_plan(ingest.decode_user_events(spark, os.path.join(data_root, "sf0.001")))
+    conditions = [line for line in plan.splitlines() if "Filter" in line]
+    assert conditions and not any("parseJson" in line for line in conditions)
