@@ -37,6 +37,7 @@ def test_connection_feed(spark, small, mixed_log):
     feed = streams.run_live_connection_feed(spark, mixed_log, small, root, max_files_per_trigger=1)
     assert rows_of(feed.result()) == rows_of(expected.select(*feed.COLUMNS))
     assert feed.feed.changes().where("not shown").count() > 0  # late messages withdrew some rows
+    assert feed.admission.waiting.changes().where("data is not null").isEmpty()  # the feed never reads the text
     again = streams.run_live_connection_feed(spark, mixed_log, small, root, max_files_per_trigger=1)
     assert rows_of(again.feed.changes()) == rows_of(feed.feed.changes())
 
