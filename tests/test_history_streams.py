@@ -52,3 +52,4 @@ def test_counter_drift(spark, small, mixed_log):
         "followers <> graph_followers or followings <> graph_followings")
     drift = streams.run_counter_drift(spark, mixed_log, small, tempfile.mkdtemp(), max_files_per_trigger=1)
     assert rows_of(drift.result()) == rows_of(expected.select(*drift.result().columns))
+    assert drift.events.changes().count() == common.valid_events(t).count()  # kept once, not once for each user
