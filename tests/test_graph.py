@@ -113,3 +113,10 @@ def test_parallel_edges_keep_repeated_follows(spark):
     valid, _ = history_valid(spark)
     got = sorted(tuple(r) for r in G.live_graph(None, valid, parallel=True).collect())
     assert got == [(1, 2, 40), (1, 2, 50), (2, 3, 90)]
+
+
+def test_edge_changes(spark):
+    valid, _ = history_valid(spark)
+    start = edges(spark, [(1, 2, 5), (8, 9, 6)])
+    got = {(r.user1, r.user2): (r.stored_since, r.since_ts, r.stored, r.connected, r.touched) for r in G.edge_changes(start, valid).collect()}
+    assert got == {(1, 2): (5, 40, True, True, True), (2, 3): (None, 90, False, True, True), (8, 9): (6, 6, True, True, False)}
