@@ -84,13 +84,15 @@ def archive_rows(log: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every non-blank message of the three topics with its parsed fields, in the
     archive's shape.  Signups carry their ``userId`` as ``user1`` and no ``user2``."""
     msgs = distinct_messages(log, ["timestamp", "value"]) if dedupe else log
+    users = decode_user_messages(msgs, dedupe=False).select(
+        *POSITION, "arrival", F.col("raw").alias("data"), F.col("userId").alias("user1"), F.lit(None).cast("long").alias("user2"), "ts")
+    return archived(decode_edge_events(msgs, dedupe=False).drop("op").unionByName(users))
+
+
+def archived(events: DataFrame) -> DataFrame:
+    """Decoded messages with their text, ``data``, in the archive's shape."""
     kind = (F.when(F.col("topic") == F.lit(SIGNUP_TOPIC), F.lit("signup"))
               .when(F.col("topic") == F.lit(FOLLOW_TOPIC), F.lit("follow"))
               .when(F.col("topic") == F.lit(UNFOLLOW_TOPIC), F.lit("unfollow")))
-    edges = decode_edge_events(msgs, dedupe=False).select(
-        *POSITION, "arrival", F.col("data").alias("raw"), "user1", "user2", "ts")
-    users = decode_user_messages(msgs, dedupe=False).select(
-        *POSITION, "arrival", "raw", F.col("userId").alias("user1"), F.lit(None).cast("long").alias("user2"), "ts")
-    rows = edges.unionByName(users)
-    return rows.select(kind.alias("kind"), *POSITION, "arrival", timestamp_utc_day("arrival").alias("day"),
-                       "raw", "user1", "user2", "ts")
+    return events.select(kind.alias("kind"), *POSITION, "arrival", timestamp_utc_day("arrival").alias("day"),
+                         F.col("data").alias("raw"), "user1", "user2", "ts")

@@ -2,7 +2,8 @@
 
 from followgraph.functions.parsing import whole_number
 from followgraph.operators.events import (decode_edge_events, decode_user_events, decode_user_messages, export_edge_events,
-                                          export_user_events)
+                                          export_user_events,
+                                          with_plain_text, without_plain_text)
 from followgraph.sources.hashes import stored_counters
 
 from builders import envelopes, hashes
@@ -129,3 +130,11 @@ def test_numbers_in_odd_spellings(spark):
     texts = {"5": 5, " 5": 5, "5\n": 5, "005": 5, "-0": 0, "+5": None, "5\x01": None, "5.0": None, str(2 ** 63 - 1): 2 ** 63 - 1, str(2 ** 63): None}
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", whole_number("text").alias("n"))
     assert {r.text: r.n for r in rows.collect()} == texts
+
+
+def test_plain_texts_are_left_out_and_restored(spark):
+    texts = ["1|2|3", " 1|2|3", "01|2|3", "1|2|3|4", "1|2", "", None, "-1|2|3"]  # made-up messages
+    events = decode_edge_events(envelopes(spark, [("user-follow", 0, n, text, 0) for n, text in enumerate(texts)]), with_blank=True)
+    short = without_plain_text(events)
+    assert {r.offset for r in short.where("data is null").collect()} == {0, 6, 7}
+    assert [r.data for r in with_plain_text(short).orderBy("offset").collect()] == texts

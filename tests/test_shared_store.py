@@ -69,6 +69,13 @@ def test_rejects(spark):
     assert {r.offset for r in consumer.archive().select("offset").collect()} >= {0, 1, 2, 3, 4, 5, 6}
 
 
+def test_the_archive_keeps_texts_and_signups_stay_out_of_the_way(spark):
+    unfollows = [("user-unfollow", 0, n, text, n) for n, text in enumerate(["1|7|200", " 2|7|210", "bad", "", "1|7|220|x"])]  # made-up messages
+    consumer = run_consumer(spark, topic(spark, [SIGNUPS + unfollows + unfollows[:1]]), tables(spark), tempfile.mkdtemp(), (UNFOLLOW_TOPIC,), "subtract")
+    assert sorted((r.offset, r.raw) for r in consumer.archive().collect()) == [(0, "1|7|200"), (1, " 2|7|210"), (2, "bad"), (4, "1|7|220|x")]
+    assert {r.topic for r in consumer.seen.table.current().select("topic").collect()} == {UNFOLLOW_TOPIC}  # repeated signups alter nothing
+
+
 def test_a_stop_inside_a_batch_loses_and_repeats_nothing(spark, monkeypatch):
     folder, root = tables(spark), tempfile.mkdtemp()
     src = topic(spark, [SIGNUPS + FOLLOWS + UNFOLLOWS])
