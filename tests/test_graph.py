@@ -87,6 +87,13 @@ def test_admissions_and_edge_upkeep(spark):
     assert inserted == [(1, 2, 5), (1, 2, 6), (2, 1, 8), (2, 3, 90), (3, 2, 7)]
 
 
+def test_first_follows_without_positions_need_no_sort(spark):
+    follows = decode_edge_events(edge_log(spark, [(0, "follow", 1, 2, 90), (1, "follow", 1, 2, 80), (2, "follow", 2, 1, 70), (3, "follow", 3, 1, 60)]))
+    admitted = G.admit_new_follows(follows, edges(spark, [(2, 1, 5)]), with_position=False)
+    assert sorted(tuple(r) for r in admitted.select("user1", "user2", "ts").collect()) == [(1, 2, 80), (3, 1, 60)]
+    assert "SortAggregate" not in admitted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_node_dedupe_and_integrity(spark):
     nd = nodes(spark, [(1, 5), (1, 3), (1, 3), (2, 9)])
     assert {(r.userId, r.ts) for r in G.dedupe_graph_nodes(nd).collect()} == {(1, 3), (2, 9)}
